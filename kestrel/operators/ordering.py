@@ -44,12 +44,15 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                 seed: int = 17) -> tuple[DataFrame, int]:
+                 seed: int = 17, boundary_cols: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_bucket``: contiguous, ordered ranges of ``order_cols`` of roughly equal size.
 
     Boundaries come from a sample of about ``SAMPLE_PER_BUCKET`` rows per bucket, so the
     driver receives at most a few hundred thousand key tuples whatever the table size.
+    Only the first ``boundary_cols`` order columns form boundaries (all by default); pass
+    a short text prefix as the first column to keep sampled keys small.
     """
+    order_cols = order_cols[:boundary_cols] if boundary_cols else order_cols
     rows = df.count()
     buckets = _bucket_count(rows, rows_per_bucket)
     if buckets == 1:
@@ -70,12 +73,13 @@ def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = RO
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos",
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET,
+                      boundary_cols: int | None = None) -> DataFrame:
     """Number rows 1..n by ``order_cols`` ascending across the whole table, without gaps.
 
     ``order_cols`` must make a total order (end with a unique column).
     """
-    bucketed, _ = range_bucket(df, order_cols, rows_per_bucket)
+    bucketed, _ = range_bucket(df, order_cols, rows_per_bucket, boundary_cols=boundary_cols)
     sizes = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         BUCKET,
