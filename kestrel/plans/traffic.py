@@ -218,7 +218,7 @@ def area_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AREA_DAILY_TRAFFIC_SQL = f"""
 WITH {PASSES_CTE}
-SELECT p.area_id, CAST(to_timestamp(p.action_time // 1000) AS DATE) AS day, count(*) AS passes,
+SELECT p.area_id, DATE '1970-01-01' + CAST(p.action_time // 86400000 AS INTEGER) AS day, count(*) AS passes,
        count(DISTINCT p.car) AS distinct_cars, avg(p.speed) AS avg_speed,
        count(*) FILTER (WHERE m.speed_limit > 0 AND CAST(m.speed_limit AS DOUBLE) * 1.1 < p.speed) AS speeding
 FROM passes p LEFT JOIN monitor_info m ON p.monitor_id = m.monitor_id
