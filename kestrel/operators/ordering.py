@@ -22,8 +22,16 @@ SAMPLE_PER_BUCKET = 64
 BUCKET = "_bucket"
 
 
-def _bucket_count(rows: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / max(1, rows_per_bucket))))
+MIN_ROWS_PER_BUCKET = 1_000
+
+
+def _bucket_count(df: DataFrame, rows: int, rows_per_bucket: int, cap: int = MAX_BUCKETS) -> int:
+    """Enough buckets for ``rows_per_bucket`` rows each, and at least one per shuffle
+    partition so the bucketed window runs in parallel (fewer only for tiny inputs)."""
+    parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(math.ceil(rows / max(1, rows_per_bucket)),
+                 min(parallel, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
+    return max(1, min(cap, wanted))
 
 
 def _key_struct(cols: list[str]) -> Column:
@@ -54,7 +62,7 @@ def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = RO
     """
     order_cols = order_cols[:boundary_cols] if boundary_cols else order_cols
     rows = df.count()
-    buckets = _bucket_count(rows, rows_per_bucket)
+    buckets = _bucket_count(df, rows, rows_per_bucket)
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0)), 1
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / rows)
@@ -93,26 +101,42 @@ def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos",
             .drop(BUCKET, "_local", "_offset"))
 
 
+def linear_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET
+                  ) -> tuple[DataFrame, int]:
+    """Add ``_bucket`` = (order - min) div width for an integer order column.  One pass
+    over the column finds min, max and count; no sample reaches the driver and any
+    number of buckets costs the same.  With unique order values a bucket holds at most
+    ``width`` rows."""
+    stats = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    low, high, rows = stats[0], stats[1], stats[2]
+    if not rows:
+        return df.withColumn(BUCKET, F.lit(0)), 1
+    buckets = _bucket_count(df, rows, rows_per_bucket, cap=1 << 30)
+    width = max(1, math.ceil((high - low + 1) / buckets))
+    bucket = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("long")
+    return df.withColumn(BUCKET, bucket), buckets
+
+
 def with_prefix_max(df: DataFrame, order_col: str, value: Column | str, out: str,
                     inclusive: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows whose ``order_col`` is smaller (or equal,
     when ``inclusive``).  ``order_col`` is an integer arrival order such as an offset.
 
     This is the event-time watermark a row sees when rows arrive in ``order_col`` order.
+    The per-bucket summary has one row per bucket; its prefix is taken over that small
+    table and broadcast back.
     """
     value = F.col(value) if isinstance(value, str) else value
     staged = df.withColumn("_v", value)
-    bucketed, buckets = range_bucket(staged, [order_col], rows_per_bucket)
+    bucketed, _ = linear_bucket(staged, order_col, rows_per_bucket)
     end = 0 if inclusive else -1
     local = F.max("_v").over(Window.partitionBy(BUCKET).orderBy(order_col)
                              .rangeBetween(Window.unboundedPreceding, end))
-    if buckets == 1:
-        return bucketed.withColumn(out, local).drop("_v", BUCKET)
     summary = bucketed.groupBy(BUCKET).agg(F.max("_v").alias("_bmax"))
     before = summary.select(
         BUCKET, F.max("_bmax").over(Window.orderBy(BUCKET)
                                     .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     return (bucketed.withColumn("_local", local)
-            .join(F.broadcast(before), BUCKET)
+            .join(F.broadcast(before), BUCKET, "left")
             .withColumn(out, F.greatest("_before", "_local"))
             .drop("_v", "_local", "_before", BUCKET))

@@ -55,17 +55,17 @@ def normalised_pass() -> list[Column]:
 
 
 def valid_passes(raw: DataFrame) -> DataFrame:
-    """One normalised row per valid distinct ``seq``.  Copies of an offset are identical,
-    so rows are validated before the de-duplicating shuffle, which then moves only
-    valid rows."""
-    return (raw.where(rejection_reason().isNull()).select(*normalised_pass())
-            .dropDuplicates(["seq"]))
+    """One normalised row per valid distinct ``seq``.  Rows sharing a ``seq`` are identical
+    copies of one delivery, so a whole-row ``distinct`` removes exactly the redeliveries
+    (as a hash aggregate, partially applied before the shuffle), and rows are validated
+    first so that only valid rows are shuffled."""
+    return raw.where(rejection_reason().isNull()).select(*normalised_pass()).distinct()
 
 
 def quarantined_passes(raw: DataFrame) -> DataFrame:
     """One row per invalid distinct ``seq`` with the first rule it fails."""
     return (raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def load_valid_passes(spark: SparkSession, data_dir: str) -> DataFrame:

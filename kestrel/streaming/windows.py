@@ -69,6 +69,11 @@ def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
     if panes_per_window == 1:
         windows = panes.withColumn("window_start", F.col("_pane"))
     else:
+        if keys and panes_per_window > 2:
+            # co-locate a key's panes: the expanded rows are then merged where they are
+            # produced (hash partitioning on the keys satisfies the final grouping), so
+            # only panes are shuffled, never the size/slide-fold expansion
+            panes = panes.repartition(*keys)
         offsets = F.sequence(F.col("_skip"), F.lit(panes_per_window - 1))
         windows = panes.withColumn("_j", F.explode(offsets)).withColumn(
             "window_start", F.col("_pane") - (panes_per_window - 1 - F.col("_j")) * slide_ms)
@@ -80,10 +85,10 @@ def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
 def half_up_mean_2dp(micro_sum: str, n: str) -> Column:
     """Mean of non-negative values given as a sum of micro-units (column ``micro_sum``)
     over ``n`` rows, rounded half up to 2 places in exact integer arithmetic."""
-    return F.expr(f"CAST((CAST({micro_sum} AS DECIMAL(38,0)) + {n} * 5000) div ({n} * 10000)"
-                  f" AS DOUBLE) / 100")
+    return F.expr(f"CAST(({micro_sum} + {n} * 5000) div ({n} * 10000) AS DOUBLE) / 100")
 
 
 def micro_units(value: Column) -> Column:
-    """A double as its shortest decimal text, in exact millionths."""
-    return (value.cast("string").cast("decimal(24,6)") * 1_000_000).cast("decimal(38,0)")
+    """A double as its shortest decimal text, in exact millionths, as a long.  Sums stay
+    exact and fast (long arithmetic, which fails loudly on overflow in ANSI mode)."""
+    return (value.cast("string").cast("decimal(24,6)") * 1_000_000).cast("long")
