@@ -257,18 +257,33 @@ def merged_keyword_sets(tfidf_top: DataFrame, textrank_top: DataFrame) -> DataFr
 
 
 class Catalogue:
-    """The catalogue chain of one data folder, built lazily and shared by the jobs."""
+    """The catalogue chain of one data folder, shared by the jobs that need it.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Each stage that several later stages read (tokens, vocabulary, TF-IDF scores, the
+    two keyword tables, merged keywords) is written once as Parquet under the run's
+    work folder and read back: later stages reuse it instead of recomputing it, and the
+    lineage is cut at each published table."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
+        self._root = work_path(spark, "catalogue") if materialize else None
         self.items = read_table(spark, data_dir, "item_info")
-        self.tokens = item_tokens(self.items)
-        self.vocab = keyword_vocabulary(self.tokens)
-        self.tfidf = tfidf_scores(self.tokens, self.vocab)
+        self.tokens = self._keep("tokens", item_tokens(self.items))
+        self.vocab = self._keep("keyword_idf", keyword_vocabulary(self.tokens))
+        self.tfidf = self._keep("tfidf_scores", tfidf_scores(self.tokens, self.vocab))
         self.tfidf_top = top_per_item(self.tfidf, "tfidf").select("item_id", "word", "tfidf", "rnk")
         self.edges = cooccurrence_edges(self.tokens)
-        self.textrank_top = textrank_top_keywords(self.tokens, self.edges, self.vocab)
-        self.keywords = merged_keyword_sets(self.tfidf_top, self.textrank_top)
+        self.textrank_top = self._keep("keyword_tr", textrank_top_keywords(
+            self.tokens, self.edges, self.vocab))
+        self.keywords = self._keep("item_keyword",
+                                   merged_keyword_sets(self.tfidf_top, self.textrank_top))
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self._root is None:
+            return df
+        path = f"{self._root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def merge_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
