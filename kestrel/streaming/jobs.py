@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.plans.traffic import latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
@@ -48,15 +47,6 @@ def per_batch_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame])
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(out_dir)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------------------
 # validated pass stream
 
@@ -286,3 +276,14 @@ def online_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     online_recall_stream(spark, read_stream(spark, data_dir, "user_action"), cat.items,
                          spark.read.parquet(similar_path), out, out + "/_checkpoint")
     return spark.read.parquet(out + "/history").select("batch_id", "sn", "item_id")
+
+
+def cloned_plates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloned-plate alerts from the raw pass stream, one anchor per car carried across
+    micro-batches in the state store; alerts are appended to the violation table."""
+    from kestrel.streaming.state import cloned_plate_stream
+    out = work_path(spark, "cloned_plate_alerts")
+    alerts = cloned_plate_stream(read_stream(spark, data_dir, "road_passes"))
+    run_stream(alerts.writeStream.format("parquet").option("path", out + "/data"),
+               out + "/_checkpoint")
+    return spark.read.parquet(out + "/data")
