@@ -287,3 +287,40 @@ def cloned_plates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_stream(alerts.writeStream.format("parquet").option("path", out + "/data"),
                out + "/_checkpoint")
     return spark.read.parquet(out + "/data")
+
+
+def congestion_stream(raw_passes: DataFrame, n: int = 3, size: str = "5 minutes",
+                      slide: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+    """The congestion ranking as an event-time stream: validated passes, a watermark of
+    ``delay``, per-(window, monitor) counts and exact mean speeds, then a second
+    aggregation per window that keeps the ``n`` busiest monitors.  Each window is
+    appended once, after the watermark passes its end.  The per-window list holds one
+    entry per active monitor, so it is bounded by the monitor count."""
+    from kestrel.streaming.windows import half_up_mean_2dp, micro_units
+    passes = (raw_passes.where(rejection_reason().isNull()).select(*normalised_pass())
+              .dropDuplicates(["seq"])
+              .withColumn("_ts", F.timestamp_millis("action_time"))
+              .withWatermark("_ts", delay))
+    per_monitor = (passes.groupBy(F.window("_ts", size, slide).alias("w"), "monitor_id")
+                   .agg(F.count(F.lit(1)).alias("car_count"),
+                        F.sum(micro_units(F.col("speed"))).alias("_micro_sum")))
+    entry = F.struct((-F.col("car_count")).alias("neg"), F.col("monitor_id"),
+                     F.col("car_count"), half_up_mean_2dp("_micro_sum", "car_count").alias("avg_speed"))
+    top = (per_monitor.groupBy(F.col("w"))
+           .agg(F.slice(F.array_sort(F.collect_list(entry)), 1, n).alias("_top")))
+    return top.select(
+        F.unix_millis(F.col("w.start")).alias("window_start"),
+        F.unix_millis(F.col("w.end")).alias("window_end"),
+        F.posexplode("_top").alias("_pos", "_e")).select(
+        "window_start", "window_end", F.col("_e.monitor_id").alias("monitor_id"),
+        F.col("_e.car_count").alias("car_count"), F.col("_e.avg_speed").alias("avg_speed"),
+        (F.col("_pos") + 1).cast("int").alias("rnk"))
+
+
+def top_congested_monitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming congestion report over road_passes and return the appended rows."""
+    out = work_path(spark, "congestion_stream")
+    report = congestion_stream(read_stream(spark, data_dir, "road_passes"))
+    run_stream(report.writeStream.format("parquet").option("path", out + "/data"),
+               out + "/_checkpoint")
+    return spark.read.parquet(out + "/data")

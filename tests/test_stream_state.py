@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.plans import traffic
@@ -56,3 +57,23 @@ def test_order_timeouts_across_micro_batches(spark, data_root):
     got = {tuple(r) for r in _collect_stream(spark, order_outcome_stream(stream), root).collect()}
     want = {tuple(r) for r in payment_outcomes(orders).collect()}
     assert got == want
+
+
+def test_congestion_stream_equals_batch_on_ordered_input(spark, data_root):
+    from kestrel.streaming.jobs import congestion_stream
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(data_dir, "road_passes.parquet"))
+    # made-up ordered variant: offsets re-numbered in event-time order, so no pass is late
+    ordered = traffic.valid_passes(raw).withColumn(
+        "seq", F.row_number().over(Window.orderBy("action_time", "seq")).cast("long"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_into_files(ordered, "seq", root + "/in", 3)
+    # a made-up far-future pass closes every window
+    spark.createDataFrame([(10**9, 4_000_000_000_000, "9999", "0", "ZZ-99999", 1.0, "0", "0")],
+                          ordered.schema).coalesce(1).write.parquet(root + "/in/part9")
+    stream = (spark.readStream.schema(ordered.schema).option("maxFilesPerTrigger", 1)
+              .parquet(root + "/in/*"))
+    got = sorted(tuple(r) for r in _collect_stream(spark, congestion_stream(stream), root)
+                 .where(F.col("window_start") < 3_000_000_000_000).collect())
+    want = sorted(tuple(r) for r in traffic.rank_congested_monitors(ordered).collect())
+    assert got == want and got
