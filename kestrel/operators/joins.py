@@ -49,12 +49,17 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, min_share: float =
 
 def join_hot_keys(left: DataFrame, right: DataFrame, key: str, row_id: str,
                   fraction: float = 0.1, min_share: float = 0.01, salts: int = 100) -> DataFrame:
-    """Inner equi-join that finds hot keys by sampling ``left``, joins their rows salted
-    and the remaining rows plainly, and unions both.  Equal to the plain join."""
-    # materialise the (at most 1 / min_share) hot keys once, so every branch sees one set
+    """Inner equi-join that finds hot keys by sampling ``left`` and salts only those: a hot
+    key's left rows spread over ``salts`` partitions and its right rows are replicated
+    once per salt; every other key joins as usual under salt 0.  One scan of each side,
+    one join, and the result equals the plain join."""
+    # the (at most 1 / min_share) hot keys, materialised once so both sides agree
     keys = [r[0] for r in hot_keys(left, key, fraction, min_share).collect()]
     if not keys:
         return left.join(right, key)
     is_hot = F.col(key).isin(keys)
-    return join_salted(left.where(is_hot), right.where(is_hot), key, row_id, salts).unionByName(
-        left.where(~is_hot).join(right.where(~is_hot), key))
+    salted_left = left.withColumn(
+        "_salt", F.when(is_hot, salt_of(F.col(row_id), salts)).otherwise(F.lit(0)))
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(spread))
+    return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")
