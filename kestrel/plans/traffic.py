@@ -302,34 +302,46 @@ FROM monitor_info m FULL JOIN w ON m.monitor_id = w.monitor_id
 # ---------------------------------------------------------------------------
 # per-car state
 
-def _anchor_alerts(batches):
-    """Per car in seq order, hold one anchor pass; a pass within 10 whole seconds of the
-    anchor raises an alert and clears it, otherwise a newer pass replaces the anchor.
-    Input partitions arrive sorted by (car, seq); state is one anchor, so memory stays
-    constant however many passes a car has."""
+def _anchor_chunks(batches):
+    """The per-car anchor rule over partitions sorted by (car, chunk, seq): hold one
+    anchor pass; a pass within 10 whole seconds of it raises an alert and clears it,
+    otherwise a newer pass replaces it.  Each (car, chunk) starts from the incoming
+    anchor carried on its rows and ends with one ``state`` row holding its final anchor.
+    Memory stays constant however many passes a car has."""
     import pandas as pd
-    car, anchor_t, anchor_m = None, None, None
+    columns = ["kind", "car", "_chunk", "seq", "first_monitor", "second_monitor",
+               "alert_time", "end_time", "end_monitor"]
+    group, anchor_t, anchor_m = None, None, None
     for pdf in batches:
-        out = {"seq": [], "car": [], "first_monitor": [], "second_monitor": [], "alert_time": []}
-        for seq, c, t, m in zip(pdf["seq"].tolist(), pdf["car"].tolist(),
-                                pdf["action_time"].tolist(), pdf["monitor_id"].tolist()):
-            if c != car:
-                car, anchor_t, anchor_m = c, None, None
+        out = []
+        for c, k, seq, t, m, in_t, in_m in zip(
+                pdf["car"].tolist(), pdf["_chunk"].tolist(), pdf["seq"].tolist(),
+                pdf["action_time"].tolist(), pdf["monitor_id"].tolist(),
+                pdf["_in_t"].tolist(), pdf["_in_m"].tolist()):
+            if (c, k) != group:
+                if group is not None:
+                    out.append(("state", group[0], group[1], None, None, None, None,
+                                anchor_t, anchor_m))
+                group = (c, k)
+                anchor_t = None if pd.isna(in_t) else int(in_t)
+                anchor_m = in_m if anchor_t is not None else None
             if anchor_t is None:
                 anchor_t, anchor_m = t, m
-                continue
-            if abs(t - anchor_t) // 1000 <= 10:
-                out["seq"].append(seq)
-                out["car"].append(c)
-                out["first_monitor"].append(anchor_m if t > anchor_t else m)
-                out["second_monitor"].append(anchor_m if t < anchor_t else m)
-                out["alert_time"].append(t)
+            elif abs(t - anchor_t) // 1000 <= 10:
+                out.append(("alert", c, k, seq, anchor_m if t > anchor_t else m,
+                            anchor_m if t < anchor_t else m, t, None, None))
                 anchor_t, anchor_m = None, None
             elif t > anchor_t:
                 anchor_t, anchor_m = t, m
-        yield pd.DataFrame(out, columns=list(out))
+        yield pd.DataFrame(out, columns=columns)
+    if group is not None:
+        yield pd.DataFrame([("state", group[0], group[1], None, None, None, None, anchor_t,
+                             anchor_m)], columns=columns)
 
 
+ANCHOR_ROWS_SCHEMA = ("kind string, car string, _chunk long, seq long, first_monitor string, "
+                      "second_monitor string, alert_time long, end_time long, end_monitor string")
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("car", T.StringType()),
     T.StructField("first_monitor", T.StringType()), T.StructField("second_monitor", T.StringType()),
@@ -337,11 +349,64 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def cloned_plate_alerts(passes: DataFrame) -> DataFrame:
-    """Suspected cloned plates by the per-car anchor rule, in arrival order."""
-    return (passes.select("seq", "car", "action_time", "monitor_id")
-            .repartition("car").sortWithinPartitions("car", "seq")
-            .mapInPandas(_anchor_alerts, ALERT_SCHEMA))
+def _anchor_round(rows: DataFrame) -> DataFrame:
+    return (rows.repartition("car", "_chunk").sortWithinPartitions("car", "_chunk", "seq")
+            .mapInPandas(_anchor_chunks, ANCHOR_ROWS_SCHEMA))
+
+
+def cloned_plate_alerts(passes: DataFrame, chunk_width: int = 1 << 20, max_rounds: int = 64,
+                        hot_fraction: float = 0.1, hot_share: float = 0.01) -> DataFrame:
+    """Suspected cloned plates by the per-car anchor rule, in arrival (seq) order.
+
+    Ordinary plates are processed whole, one sorted stream per car.  Plates found hot by
+    sampling are cut into seq-range chunks processed in parallel; a chunk's incoming
+    anchor is the previous chunk's final anchor, which is resolved by rounds: each round
+    re-runs the hot chunks from the previous round's end states, until no end state
+    changes (then every chunk saw its true incoming anchor, so the result is exact).
+    Each round's output is written under the checkpoint folder and read back."""
+    from kestrel.operators.joins import hot_keys
+    from kestrel.session import work_path
+    spark = passes.sparkSession
+    hot = [r[0] for r in hot_keys(passes, "car", hot_fraction, hot_share).collect()]
+    is_hot = F.col("car").isin(hot) if hot else F.lit(False)
+    base = (passes.select("seq", "car", "action_time", "monitor_id")
+            .withColumn("_chunk", F.when(is_hot, F.floor(F.col("seq") / chunk_width))
+                        .otherwise(F.lit(0)).cast("long")))
+    no_anchor = [F.lit(None).cast("long").alias("_in_t"), F.lit(None).cast("string").alias("_in_m")]
+    root = work_path(spark, "anchor_rounds")
+
+    def run(rows: DataFrame, name: str) -> DataFrame:
+        _anchor_round(rows).write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    def alerts(out: DataFrame) -> DataFrame:
+        return out.where(F.col("kind") == "alert").select(*[f.name for f in ALERT_SCHEMA.fields])
+
+    first = run(base.select("*", *no_anchor), "round0")
+    if not hot:
+        return alerts(first)
+    cold_alerts = alerts(first).where(~is_hot)
+    hot_rows = base.where(is_hot)
+    states = first.where((F.col("kind") == "state") & is_hot).select(
+        "car", "_chunk", "end_time", "end_monitor")
+    out = first
+    for i in range(1, max_rounds):
+        w = Window.partitionBy("car").orderBy("_chunk")
+        incoming = states.select("car", "_chunk",
+                                 F.lag("end_time").over(w).alias("_in_t"),
+                                 F.lag("end_monitor").over(w).alias("_in_m"))
+        out = run(hot_rows.join(incoming, ["car", "_chunk"], "left"), f"round{i}")
+        new_states = out.where(F.col("kind") == "state").select(
+            "car", "_chunk", F.col("end_time").alias("_t"), F.col("end_monitor").alias("_m"))
+        changed = new_states.join(states, ["car", "_chunk"], "full").where(
+            ~F.col("_t").eqNullSafe(F.col("end_time")) | ~F.col("_m").eqNullSafe(F.col("end_monitor"))
+        ).count()
+        states = new_states.withColumnRenamed("_t", "end_time").withColumnRenamed("_m", "end_monitor")
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("anchor states did not settle; raise max_rounds or chunk_width")
+    return cold_alerts.unionByName(alerts(out))
 
 
 def cloned_plates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,12 @@ def test_plans_avoid_single_task_windows(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan or "BroadcastExchange" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cloned_plates_with_hot_plates_split_into_chunks(spark, data_root):
+    valid = traffic.load_valid_passes(spark, os.path.join(data_root, "sf0.01")).cache()
+    rows = [r.asDict() for r in valid.select("seq", "car", "action_time", "monitor_id").collect()]
+    # every plate with at least 0.1% of a full sample counts as hot; chunks of 500 offsets
+    got = {tuple(r) for r in traffic.cloned_plate_alerts(
+        valid, chunk_width=500, hot_fraction=1.0, hot_share=0.001).collect()}
+    assert got == brute_force_alerts(rows) and got
