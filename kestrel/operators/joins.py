@@ -40,11 +40,19 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, row_id: str,
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, min_share: float = 0.01,
              seed: int = 7) -> DataFrame:
     """Keys holding at least ``min_share`` of a ``fraction`` sample.  At most
-    ``1 / min_share`` keys can qualify, so the result is small by construction."""
-    sample = df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
-    threshold = sample.count() * min_share
-    return (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(max(threshold, 1.0))).select(key))
+    ``1 / min_share`` keys can qualify, so the result is small by construction.  One job:
+    the sample's total is an observed metric of the same pass that counts per key and
+    keeps the ``1 / min_share`` largest counts."""
+    from pyspark.sql import Observation
+    observation = Observation("sample_size")
+    sample = (df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
+              .observe(observation, F.count(F.lit(1)).alias("rows")))
+    limit = max(1, int(1 / min_share))
+    top = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .orderBy(F.desc("_n")).limit(limit).collect())
+    threshold = max(observation.get.get("rows", 0) * min_share, 1.0)
+    keys = [(r[0],) for r in top if r["_n"] >= threshold]
+    return df.sparkSession.createDataFrame(keys, df.select(key).schema)
 
 
 def join_hot_keys(left: DataFrame, right: DataFrame, key: str, row_id: str,

@@ -382,11 +382,13 @@ def cloned_plate_alerts(passes: DataFrame, chunk_width: int = 1 << 20, max_round
     def alerts(out: DataFrame) -> DataFrame:
         return out.where(F.col("kind") == "alert").select(*[f.name for f in ALERT_SCHEMA.fields])
 
-    first = run(base.select("*", *no_anchor), "round0")
     if not hot:
-        return alerts(first)
+        return alerts(_anchor_round(base.select("*", *no_anchor)))
+    first = run(base.select("*", *no_anchor), "round0")
     cold_alerts = alerts(first).where(~is_hot)
-    hot_rows = base.where(is_hot)
+    # the hot plates' passes, written once so later rounds do not recompute validation
+    base.where(is_hot).write.parquet(f"{root}/hot_rows")
+    hot_rows = spark.read.parquet(f"{root}/hot_rows")
     states = first.where((F.col("kind") == "state") & is_hot).select(
         "car", "_chunk", "end_time", "end_monitor")
     out = first
