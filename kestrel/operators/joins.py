@@ -40,18 +40,20 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, row_id: str,
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, min_share: float = 0.01,
              seed: int = 7) -> DataFrame:
     """Keys holding at least ``min_share`` of a ``fraction`` sample.  At most
-    ``1 / min_share`` keys can qualify, so the result is small by construction.  One job:
-    the sample's total is an observed metric of the same pass that counts per key and
-    keeps the ``1 / min_share`` largest counts."""
-    from pyspark.sql import Observation
-    observation = Observation("sample_size")
-    sample = (df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
-              .observe(observation, F.count(F.lit(1)).alias("rows")))
+    ``1 / min_share`` keys can qualify, so the result is small by construction.  One
+    query: the ``1 / min_share`` largest per-key counts of the sample and the sample's
+    total come from the same grouped sample (its shuffle is reused)."""
+    sample = df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     limit = max(1, int(1 / min_share))
-    top = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .orderBy(F.desc("_n")).limit(limit).collect())
-    threshold = max(observation.get.get("rows", 0) * min_share, 1.0)
-    keys = [(r[0],) for r in top if r["_n"] >= threshold]
+    top = (counts.orderBy(F.desc("_n")).limit(limit)
+           .select(key, "_n", F.lit(False).alias("_total")))
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast(df.schema[key].dataType).alias(key), "_n", F.lit(True).alias("_total"))
+    rows = top.unionByName(total).collect()
+    sample_size = sum(r["_n"] or 0 for r in rows if r["_total"])
+    threshold = max(sample_size * min_share, 1.0)
+    keys = [(r[key],) for r in rows if not r["_total"] and r["_n"] >= threshold]
     return df.sparkSession.createDataFrame(keys, df.select(key).schema)
 
 
