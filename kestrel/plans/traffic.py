@@ -1016,7 +1016,7 @@ def reconcile(violations: DataFrame, dispatches: DataFrame, within_ms: int = 300
     return judged.unionByName(orphans)
 
 
-RECONCILE_SQL = """
+RECONCILE_CTES = """
 pairs AS (SELECT v.seq AS violation_seq, d.dispatch_id, d.dispatched_at
           FROM violations v JOIN dispatches d ON v.car = d.car
            AND d.dispatched_at >= v.action_time AND d.dispatched_at < v.action_time + 300000),

@@ -124,15 +124,18 @@ def test_click_model_quality_and_saved_scores(spark, data_root):
     assert auc > 0.5
     path = os.path.join(spark.sparkContext.getCheckpointDir(), "ctr-test")
     model.write().overwrite().save(path)
-    before = {(r.sn, r.item_id, i): r.probability
-              for i, r in enumerate(recommend.score_rows(model, features).orderBy("sn", "item_id").collect())}
-    after = {(r.sn, r.item_id, i): r.probability
-             for i, r in enumerate(recommend.score_rows(LogisticRegressionModel.load(path), features)
-                                   .orderBy("sn", "item_id").collect())}
+    def scores(m):
+        got = {}
+        for r in recommend.score_rows(m, features).collect():
+            got.setdefault((r.sn, r.item_id), []).append(r.probability)
+        return {k: sorted(v) for k, v in got.items()}
+    before, after = scores(model), scores(LogisticRegressionModel.load(path))
     assert before.keys() == after.keys()
-    assert all(abs(before[k] - after[k]) <= 1e-12 and 0 <= after[k] <= 1 for k in before)
+    for k in before:
+        assert all(abs(a - b) <= 1e-12 and 0 <= b <= 1 for a, b in zip(before[k], after[k]))
     weights = recommend.model_weights(spark, model)
     assert weights.count() == len(model.coefficients) + 1
+    features.unpersist()
 
 
 def test_cluster_and_regression_quality(spark, data_root):
