@@ -56,6 +56,7 @@ def item_tokens(items: DataFrame) -> DataFrame:
 
 
 def tokenize_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue item's ordered word list from its description, title and name."""
     return item_tokens(read_table(spark, data_dir, "item_info"))
 
 
@@ -172,6 +173,7 @@ def cooccurrence_edges(tokens: DataFrame, window: int = COOCCURRENCE_WINDOW) ->
 
 
 def cooccurrence_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the undirected graph of different words within five tokens of each other."""
     return cooccurrence_edges(tokenize_items(spark, data_dir))
 
 
@@ -363,6 +365,7 @@ def catalogue_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one vector per item over the keyword vocabulary."""
     path = work_path(spark, "item_vectors")
     catalogue_item_vectors(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
@@ -599,6 +602,7 @@ def ranking_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ctr_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one click-model feature row per viewing action."""
     path = work_path(spark, "ctr_features")
     ranking_features(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)

@@ -184,6 +184,7 @@ def speeding_passes(passes: DataFrame, monitors: DataFrame, factor: float = 1.1)
 
 
 def speeding_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid passes faster than 1.1 times their monitor's posted limit (the speeding table)."""
     return speeding_passes(load_valid_passes(spark, data_dir),
                            read_table(spark, data_dir, "monitor_info"))
 
@@ -212,6 +213,7 @@ def area_daily_report(passes: DataFrame, monitors: DataFrame, factor: float = 1.
 
 
 def area_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report per area: passes, distinct cars, mean speed and speeding passes."""
     return area_daily_report(load_valid_passes(spark, data_dir),
                              read_table(spark, data_dir, "monitor_info"))
 
@@ -412,6 +414,8 @@ def cloned_plate_alerts(passes: DataFrame, chunk_width: int = 1 << 20, max_round
 
 
 def cloned_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected cloned plates: a plate read twice within ten whole seconds, per-car anchor
+    rule in arrival order."""
     return cloned_plate_alerts(load_valid_passes(spark, data_dir))
 
 
@@ -425,6 +429,7 @@ def first_alert_per_day(alerts: DataFrame) -> DataFrame:
 
 
 def first_violation_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest cloned-plate alert per car and UTC day, for the daily violation table."""
     return first_alert_per_day(cloned_plates(spark, data_dir))
 
 
@@ -450,6 +455,7 @@ def dangerous_runs(passes: DataFrame, monitors: DataFrame, factor: float = 1.2,
 
 
 def dangerous_driving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of three or more passes of a car above 1.2 times the limit within two minutes."""
     return dangerous_runs(load_valid_passes(spark, data_dir),
                           read_table(spark, data_dir, "monitor_info"))
 
@@ -515,6 +521,7 @@ def car_trajectory_text(passes: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame
 
 
 def car_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's full route: its monitors in event-time order, each followed by a tab."""
     return car_trajectory_text(load_valid_passes(spark, data_dir))
 
 
@@ -561,6 +568,8 @@ def car_violation_report(passes: DataFrame, monitors: DataFrame, violations: Dat
 
 
 def car_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per car: passes, speeding passes, cloned-plate alerts, dangerous runs and watch-list
+    membership."""
     return car_violation_report(load_valid_passes(spark, data_dir),
                                 read_table(spark, data_dir, "monitor_info"),
                                 read_table(spark, data_dir, "violation_list"))
@@ -581,6 +590,8 @@ def speed_jump_flags(passes: DataFrame, threshold: float = 30.0,
 
 
 def speed_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, flagged when it is more than 30 km/h above the car's previous reading in
+    arrival order."""
     return speed_jump_flags(load_valid_passes(spark, data_dir))
 
 
@@ -594,6 +605,7 @@ FROM l
 
 
 def running_speed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of speed per car in arrival order, one row per reading."""
     passes = load_valid_passes(spark, data_dir).select("seq", "car", "speed")
     return keyed_running_sum(passes, "car", "seq", "speed", "running_sum").select(
         "seq", "car", "speed", "running_sum")
@@ -609,11 +621,13 @@ SELECT seq, car, speed, sum(speed) OVER (PARTITION BY car ORDER BY seq) AS runni
 # plain windows
 
 def tumbling_pass_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per monitor in 5-second tumbling event-time windows."""
     return sliding_aggregate(load_valid_passes(spark, data_dir), "action_time", 5_000, 5_000,
                              ["monitor_id"], [Agg("pass_count", "count")])
 
 
 def sliding_pass_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per monitor in 4-second windows sliding every 2 seconds."""
     return sliding_aggregate(load_valid_passes(spark, data_dir), "action_time", 4_000, 2_000,
                              ["monitor_id"], [Agg("pass_count", "count")])
 
@@ -696,6 +710,8 @@ def count_windows(passes: DataFrame, n: int = 5) -> DataFrame:
 
 
 def count_window_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five consecutive arrivals as one window of comma-joined plates; a short last
+    window never fires."""
     return count_windows(load_valid_passes(spark, data_dir))
 
 
@@ -788,6 +804,8 @@ def late_pass_routes(passes: DataFrame, size_ms: int = 5_000, delay_ms: int = 2_
 
 
 def route_late_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pass routed to on-time, window-update or late output (5 s windows, 2 s watermark, 3
+    s lateness)."""
     return late_pass_routes(load_valid_passes(spark, data_dir))
 
 
@@ -805,6 +823,7 @@ FROM c
 # top-k, ranks and counts
 
 def top_fastest_passes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five fastest valid passes, ranked (ties by seq)."""
     order = [F.desc("speed"), F.asc("seq")]
     top = load_valid_passes(spark, data_dir).select("seq", "car", "monitor_id", "speed") \
         .orderBy(*order).limit(k)
@@ -820,6 +839,7 @@ FROM passes QUALIFY rnk <= 5
 
 
 def top_frequent_cars(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five plates with most passes, ranked (ties by plate)."""
     counts = load_valid_passes(spark, data_dir).groupBy("car").agg(
         F.count(F.lit(1)).alias("pass_count"))
     order = [F.desc("pass_count"), F.asc("car")]
@@ -857,6 +877,7 @@ SELECT seq, speed, row_number() OVER (ORDER BY speed, seq) AS pos FROM passes
 
 
 def skewed_monitor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per monitor, counted in two stages over ten salts so a hot monitor is spread."""
     return salted_count(load_valid_passes(spark, data_dir), "monitor_id", "seq", 10, "pass_count")
 
 
@@ -877,11 +898,14 @@ JOIN_COLUMNS = ["seq", "car", "monitor_id", "speed", "road_id", "area_id", "spee
 
 
 def hot_key_join_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes joined to their monitors, with hot monitors found by sampling and salted."""
     passes, monitors = _pass_monitor_sides(spark, data_dir)
     return join_hot_keys(passes, monitors, "monitor_id", "seq").select(*JOIN_COLUMNS)
 
 
 def salted_join_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes joined to their monitors with 100 salts on the pass side and the monitor side
+    replicated."""
     passes, monitors = _pass_monitor_sides(spark, data_dir)
     return join_salted(passes, monitors, "monitor_id", "seq", 100).select(*JOIN_COLUMNS)
 
@@ -894,6 +918,7 @@ FROM passes p JOIN monitor_info m ON p.monitor_id = m.monitor_id
 
 
 def speed_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall fastest and slowest valid speed; no row for empty input."""
     return (load_valid_passes(spark, data_dir)
             .agg(F.max("speed").alias("max_speed"), F.min("speed").alias("min_speed"))
             .where(F.col("max_speed").isNotNull()))
@@ -920,6 +945,7 @@ def monitor_moves(passes: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
 
 
 def monitor_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of monitors over cars' consecutive moves between monitors, ten rounds."""
     from kestrel.plans.graph import page_rank
     ranks = page_rank(monitor_moves(load_valid_passes(spark, data_dir)), iterations=10)
     return ranks.select(F.col("node").alias("monitor_id"), "rank")

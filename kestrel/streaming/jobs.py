@@ -90,6 +90,7 @@ def rolling_pass_archive(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def rolling_pass_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pass stream in hourly folders; return the archived rows."""
     out = work_path(spark, "pass_archive")
     rolling_pass_archive(read_stream(spark, data_dir, "road_passes"), out + "/data",
                          out + "/_checkpoint")
@@ -139,6 +140,7 @@ def running_word_counts(spark: SparkSession, lines: DataFrame, store: str, check
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the whole log stream, restartable from its checkpoint."""
     out = work_path(spark, "running_word_count")
     return running_word_counts(spark, read_stream(spark, data_dir, "access_log"),
                                out + "/updates", out + "/_checkpoint")
@@ -198,6 +200,7 @@ def filter_flagged_viewers(actions: DataFrame, blacklist: DataFrame) -> DataFram
 
 
 def blacklist_filter_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream viewing actions, dropping those of flagged blacklist viewers; return the kept rows."""
     out = work_path(spark, "blacklist_filter")
     kept = filter_flagged_viewers(read_stream(spark, data_dir, "user_action"),
                                   blacklist_table(spark))
@@ -265,6 +268,7 @@ def online_recall_stream(spark: SparkSession, actions: DataFrame, items: DataFra
 
 
 def online_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar items recommended on strong viewing events of the action stream, minus history."""
     from kestrel.plans.recommend import Catalogue, keyword_item_vectors, similar_item_pairs, \
         train_word_vectors, word_vector_table
     cat = Catalogue(spark, data_dir)
