@@ -359,7 +359,7 @@ def keyword_item_vectors(keywords: DataFrame, tfidf: DataFrame, word_vecs: DataF
 
 
 def catalogue_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = Catalogue(spark, data_dir)
+    cat = Catalogue(spark, data_dir, materialize=True)
     vecs = word_vector_table(train_word_vectors(cat.tokens))
     return keyword_item_vectors(cat.keywords, cat.tfidf, vecs, cat.vocab)
 
@@ -423,8 +423,9 @@ def viewer_profiles(actions: DataFrame, items: DataFrame, keywords: DataFrame, u
             .select("sn", "item_id", "score", "last_time", "keywords", "province", "city"))
 
 
-def profile_inputs(spark: SparkSession, data_dir: str) -> tuple[Catalogue, DataFrame]:
-    cat = Catalogue(spark, data_dir)
+def profile_inputs(spark: SparkSession, data_dir: str, materialize: bool = False
+                   ) -> tuple[Catalogue, DataFrame]:
+    cat = Catalogue(spark, data_dir, materialize)
     profile = viewer_profiles(read_table(spark, data_dir, "user_action"), cat.items,
                               cat.keywords, read_table(spark, data_dir, "user_info"))
     return cat, profile
@@ -465,7 +466,7 @@ def content_candidates(actions: DataFrame, items: DataFrame, similar: DataFrame,
 def content_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content recall against an empty history; the recalled pairs are appended to the
     history and the recall table is returned."""
-    cat = Catalogue(spark, data_dir)
+    cat = Catalogue(spark, data_dir, materialize=True)
     vecs = word_vector_table(train_word_vectors(cat.tokens))
     similar = similar_item_pairs(keyword_item_vectors(cat.keywords, cat.tfidf, vecs, cat.vocab))
     recs = content_candidates(read_table(spark, data_dir, "user_action"), cat.items, similar, None)
@@ -594,7 +595,7 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
 
 
 def ranking_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat, profile = profile_inputs(spark, data_dir)
+    cat, profile = profile_inputs(spark, data_dir, materialize=True)
     vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
                                 word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
     return ctr_feature_rows(read_table(spark, data_dir, "user_action"), cat.items, vecs, profile,
@@ -656,7 +657,7 @@ def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store (a keyed table with an upsert per key); returns the published rows."""
     from pyspark.ml.functions import vector_to_array
     from kestrel.sources.files import upsert_keyed
-    cat, profile = profile_inputs(spark, data_dir)
+    cat, profile = profile_inputs(spark, data_dir, materialize=True)
     vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
                                 word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
     feats = ctr_feature_rows(read_table(spark, data_dir, "user_action"), cat.items, vecs, profile,

@@ -271,7 +271,7 @@ def online_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar items recommended on strong viewing events of the action stream, minus history."""
     from kestrel.plans.recommend import Catalogue, keyword_item_vectors, similar_item_pairs, \
         train_word_vectors, word_vector_table
-    cat = Catalogue(spark, data_dir)
+    cat = Catalogue(spark, data_dir, materialize=True)
     vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
                                 word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
     similar_path = work_path(spark, "similarity")
