@@ -52,7 +52,8 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                 seed: int = 17, boundary_cols: int | None = None) -> tuple[DataFrame, int]:
+                 seed: int = 17, boundary_cols: int | None = None,
+                 rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_bucket``: contiguous, ordered ranges of ``order_cols`` of roughly equal size.
 
     Boundaries come from a sample of about ``SAMPLE_PER_BUCKET`` rows per bucket, so the
@@ -61,7 +62,7 @@ def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = RO
     a short text prefix as the first column to keep sampled keys small.
     """
     order_cols = order_cols[:boundary_cols] if boundary_cols else order_cols
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     buckets = _bucket_count(df, rows, rows_per_bucket)
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0)), 1
@@ -82,12 +83,19 @@ def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = RO
 
 def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos",
                       rows_per_bucket: int = ROWS_PER_BUCKET,
-                      boundary_cols: int | None = None) -> DataFrame:
+                      boundary_cols: int | None = None, method: str = "auto") -> DataFrame:
     """Number rows 1..n by ``order_cols`` ascending across the whole table, without gaps.
 
-    ``order_cols`` must make a total order (end with a unique column).
+    ``order_cols`` must make a total order (end with a unique column).  Up to
+    ``MAX_BUCKETS`` buckets the rows are bucketed by sampled boundaries and numbered by a
+    window per bucket; beyond that (``method="range"``) Spark's range partitioner cuts
+    the table into any number of ordered partitions instead.
     """
-    bucketed, _ = range_bucket(df, order_cols, rows_per_bucket, boundary_cols=boundary_cols)
+    rows = df.count()
+    if method == "range" or (method == "auto" and rows > MAX_BUCKETS * rows_per_bucket):
+        return _range_row_number(df, order_cols, out, rows_per_bucket, rows)
+    bucketed, _ = range_bucket(df, order_cols, rows_per_bucket, boundary_cols=boundary_cols,
+                               rows=rows)
     sizes = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         BUCKET,
@@ -101,6 +109,34 @@ def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos",
             .drop(BUCKET, "_local", "_offset"))
 
 
+def _range_row_number(df: DataFrame, order_cols: list[str], out: str,
+                      rows_per_bucket: int, rows: int) -> DataFrame:
+    """Range-partition by the full sort key, sort within partitions and take each row's
+    position from ``monotonically_increasing_id`` (partition id in the high bits, row
+    index in the low 33).  The numbered rows are written once under the checkpoint
+    folder, so the per-partition counts and the rows come from the same partitioning;
+    the counts (one row per partition) are prefix-summed and broadcast back."""
+    from kestrel.session import work_path
+    spark = df.sparkSession
+    parts = max(1, math.ceil(rows / max(1, rows_per_bucket)))
+    ranged = (df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    path = work_path(spark, "row_number")
+    ranged.withColumn(BUCKET, F.shiftright("_id", 33)).withColumn(
+        "_local", (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)).drop("_id") \
+        .write.parquet(path)
+    numbered = spark.read.parquet(path)
+    sizes = numbered.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        BUCKET,
+        F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET)
+                                    .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), BUCKET)
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop(BUCKET, "_local", "_offset"))
+
+
 def linear_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET
                   ) -> tuple[DataFrame, int]:
     """Add ``_bucket`` = (order - min) div width for an integer order column.  One pass

@@ -128,9 +128,11 @@ def test_skew_helpers_equal_plain_forms(spark, data_root):
 def test_global_order_helpers_with_many_buckets(spark):
     rows = [(i, float(i % 7)) for i in range(1, 2001)]
     df = spark.createDataFrame(rows, "seq bigint, speed double")
-    numbered = global_row_number(df, ["speed", "seq"], "pos", rows_per_bucket=100)
     want = {seq: i + 1 for i, (seq, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
-    assert {r.seq: r.pos for r in numbered.collect()} == want
+    for method in ("auto", "range"):
+        numbered = global_row_number(df, ["speed", "seq"], "pos", rows_per_bucket=100,
+                                     method=method)
+        assert {r.seq: r.pos for r in numbered.collect()} == want
     maxed = with_prefix_max(df.withColumn("t", (F.col("seq") * 37) % 1000), "seq", "t", "m",
                             rows_per_bucket=100)
     best, want_max = None, {}
