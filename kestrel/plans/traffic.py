@@ -184,9 +184,14 @@ def speeding_passes(passes: DataFrame, monitors: DataFrame, factor: float = 1.1)
 
 
 def speeding_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid passes faster than 1.1 times their monitor's posted limit (the speeding table)."""
-    return speeding_passes(load_valid_passes(spark, data_dir),
+    """Valid passes faster than 1.1 times their monitor's posted limit, appended to the
+    speeding table; returns the table."""
+    from kestrel.session import work_path
+    rows = speeding_passes(load_valid_passes(spark, data_dir),
                            read_table(spark, data_dir, "monitor_info"))
+    table = work_path(spark, "speeding")
+    rows.write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 SPEEDING_VIOLATIONS_SQL = f"""
@@ -429,8 +434,14 @@ def first_alert_per_day(alerts: DataFrame) -> DataFrame:
 
 
 def first_violation_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest cloned-plate alert per car and UTC day, for the daily violation table."""
-    return first_alert_per_day(cloned_plates(spark, data_dir))
+    """The earliest cloned-plate alert per car and UTC day, inserted into the daily
+    violation table only where the car has no row for that day; returns the table."""
+    from kestrel.session import work_path
+    from kestrel.sources.files import insert_new_keys
+    table = work_path(spark, "daily_violations")
+    insert_new_keys(spark, first_alert_per_day(cloned_plates(spark, data_dir)), ["car", "day"],
+                    table, exists=False)
+    return spark.read.parquet(table)
 
 
 def dangerous_runs(passes: DataFrame, monitors: DataFrame, factor: float = 1.2,

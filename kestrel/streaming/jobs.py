@@ -328,3 +328,25 @@ def top_congested_monitors_stream(spark: SparkSession, data_dir: str) -> DataFra
     run_stream(report.writeStream.format("parquet").option("path", out + "/data"),
                out + "/_checkpoint")
     return spark.read.parquet(out + "/data")
+
+
+def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order outcomes from order_log read as a stream with event-time timers: paid orders
+    and timed-out orders go to separate outputs, each micro-batch under its batch id.
+    Returns both outputs; an order whose deadline the watermark has not yet passed is
+    still open and not in either."""
+    from kestrel.streaming.state import order_outcome_stream
+    out = work_path(spark, "order_outcomes")
+    schema = "oid string, status string, pay_id string, action_time long"
+    orders = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/order_log.parquet*")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staged = batch.persist()
+        for result in ("paid", "timeout"):
+            staged.where(F.col("result") == result).write.mode("overwrite").parquet(
+                f"{out}/{result}/batch_id={batch_id}")
+        staged.unpersist()
+
+    run_stream(order_outcome_stream(orders).writeStream.foreachBatch(write), out + "/_checkpoint")
+    return spark.read.parquet(out + "/paid").unionByName(spark.read.parquet(out + "/timeout")) \
+        .select("oid", "create_time", "pay_time", "result")
