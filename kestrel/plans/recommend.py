@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.joins import checked_broadcast
 from kestrel.operators.ordering import global_row_number
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -573,7 +574,8 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
     prov = kind("province").select(F.col("value").alias("province"), F.col("idx").alias("_p"))
     city = kind("city").select(F.col("value").alias("city"), F.col("idx").alias("_c"))
     rows = (acts.join(prof, ["sn", "item_id"], "left")
-            .join(F.broadcast(prov), "province", "left").join(F.broadcast(city), "city", "left")
+            .join(checked_broadcast(prov), "province", "left")
+            .join(checked_broadcast(city), "city", "left")
             .select("sn", "item_id", "label", "_item_vec",
                     F.coalesce("score", F.lit(0.0)).alias("_score"),
                     F.coalesce("keywords", F.array().cast("array<string>")).alias("_kw"),
@@ -610,6 +612,9 @@ def ctr_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_click_model(features: DataFrame):
+    """Fit the click model.  Score with the saved and reloaded model: a freshly fitted
+    model carries its training summary, which holds the session, and Spark cannot ship
+    that to tasks once the session has registered observed metrics."""
     from pyspark.ml.classification import LogisticRegression
     return LogisticRegression(featuresCol="features", labelCol="label").fit(features)
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.joins import checked_broadcast
 from kestrel.plans.traffic import latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
 from kestrel.sources.tables import read_stream, read_table
@@ -109,7 +110,7 @@ def refreshing_limit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
         snapshot = latest_limits(read_table(spark, data_dir, "monitor_info"),
                                  read_table(spark, data_dir, "limit_changes"))
-        limits = F.broadcast(snapshot.select("monitor_id", "speed_limit"))
+        limits = checked_broadcast(snapshot.select("monitor_id", "speed_limit"))
         return batch.join(limits, "monitor_id", "left").select(
             "seq", "action_time", "monitor_id", "car", "speed", "speed_limit")
 
@@ -194,8 +195,8 @@ def blacklist_table(spark: SparkSession, entries=BLACKLIST) -> DataFrame:
 
 def filter_flagged_viewers(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Drop actions of viewers flagged on the blacklist (exact match); unflagged entries
-    pass.  A stream-static anti join: the blacklist is broadcast, the stream is not."""
-    flagged = F.broadcast(blacklist.where(F.col("flagged")).select("sn"))
+    pass.  A stream-static anti join: the blacklist is broadcast when small, the stream never."""
+    flagged = checked_broadcast(blacklist.where(F.col("flagged")).select("sn"))
     return actions.join(flagged, "sn", "left_anti")
 
 

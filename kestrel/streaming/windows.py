@@ -42,11 +42,13 @@ def pane_start(time_col: Column, slide_ms: int) -> Column:
 
 
 def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
-                      keys: list[str], aggs: list[Agg], cutoff_col: str | None = None) -> DataFrame:
+                      keys: list[str], aggs: list[Agg], cutoff_col: str | None = None,
+                      chunk_windows: int = 48) -> DataFrame:
     """Aggregate per (window, keys) for epoch-aligned, half-open sliding windows.
 
     Output: ``window_start``, ``window_end``, the keys and one column per ``Agg``.
-    Tumbling windows are the case ``size_ms == slide_ms``.
+    Tumbling windows are the case ``size_ms == slide_ms``.  With keys, a key's windows
+    are built in time chunks of ``chunk_windows`` window lengths, one task per chunk.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
@@ -66,18 +68,33 @@ def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
         staged = staged.withColumn("_skip", skip.cast("int"))
     panes = (staged.where(F.col("_skip") < panes_per_window)
              .groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
+    groups = ["window_start", *keys]
     if panes_per_window == 1:
         windows = panes.withColumn("window_start", F.col("_pane"))
+    elif keys and panes_per_window > 2:
+        # co-locate the panes of a (key, time chunk): the expanded rows are then merged
+        # where they are produced (hash partitioning on key and chunk satisfies the final
+        # grouping), so only panes are shuffled, never the size/slide-fold expansion.
+        # Chunking by time spreads a hot key over many tasks.  A window belongs to the
+        # chunk holding its start; a pane also feeds the previous chunk when one of its
+        # windows starts there (chunks are at least a window long, so never further).
+        chunk_ms = size_ms * chunk_windows
+        first = F.col("_pane") - (panes_per_window - 1 - F.col("_skip")) * slide_ms
+        own = F.floor(F.col("_pane") / F.lit(chunk_ms))
+        chunks = F.sequence(F.floor(first / F.lit(chunk_ms)), own)
+        chunk_lo = F.col("_chunk") * chunk_ms
+        starts = F.sequence(F.greatest(first, chunk_lo),
+                            F.least(F.col("_pane"), chunk_lo + (chunk_ms - slide_ms)),
+                            F.lit(slide_ms).cast("long"))
+        windows = (panes.withColumn("_chunk", F.explode(chunks))
+                   .repartition(*keys, "_chunk")
+                   .withColumn("window_start", F.explode(starts)))
+        groups.append("_chunk")
     else:
-        if keys and panes_per_window > 2:
-            # co-locate a key's panes: the expanded rows are then merged where they are
-            # produced (hash partitioning on the keys satisfies the final grouping), so
-            # only panes are shuffled, never the size/slide-fold expansion
-            panes = panes.repartition(*keys)
         offsets = F.sequence(F.col("_skip"), F.lit(panes_per_window - 1))
         windows = panes.withColumn("_j", F.explode(offsets)).withColumn(
             "window_start", F.col("_pane") - (panes_per_window - 1 - F.col("_j")) * slide_ms)
-    return (windows.groupBy("window_start", *keys).agg(*[a.merge() for a in aggs])
+    return (windows.groupBy(*groups).agg(*[a.merge() for a in aggs])
             .withColumn("window_end", F.col("window_start") + size_ms)
             .select("window_start", "window_end", *keys, *[a.name for a in aggs]))
 

@@ -116,23 +116,29 @@ def test_word_vectors_reload_identically(spark, data_root):
 def test_click_model_quality_and_saved_scores(spark, data_root):
     from pyspark.ml.classification import LogisticRegressionModel
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
     data_dir = os.path.join(data_root, "sf0.001")
     features = recommend.ranking_features(spark, data_dir).cache()
     model = recommend.train_click_model(features)
-    scored = model.transform(features)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
-    assert auc > 0.5
     path = os.path.join(spark.sparkContext.getCheckpointDir(), "ctr-test")
     model.write().overwrite().save(path)
-    def scores(m):
-        got = {}
-        for r in recommend.score_rows(m, features).collect():
-            got.setdefault((r.sn, r.item_id), []).append(r.probability)
-        return {k: sorted(v) for k, v in got.items()}
-    before, after = scores(model), scores(LogisticRegressionModel.load(path))
-    assert before.keys() == after.keys()
-    for k in before:
-        assert all(abs(a - b) <= 1e-12 and 0 <= b <= 1 for a, b in zip(before[k], after[k]))
+    loaded = LogisticRegressionModel.load(path)
+    assert loaded.intercept == model.intercept
+    assert list(loaded.coefficients.toArray()) == list(model.coefficients.toArray())
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(loaded.transform(features))
+    assert auc > 0.5
+    # every saved-model score equals the logistic function of the trained weights
+    w, b = model.coefficients.toArray(), model.intercept
+    rows = (loaded.transform(features)
+            .select(vector_to_array("features").alias("x"),
+                    vector_to_array("probability")[1].alias("p")).collect())
+    assert rows
+    for r in rows:
+        z = b + sum(wi * xi for wi, xi in zip(w, r.x) if xi)
+        assert abs(r.p - 1.0 / (1.0 + math.exp(-z))) <= 1e-9 and 0 <= r.p <= 1
+    scored = recommend.score_rows(loaded, features)
+    assert scored.columns == ["sn", "item_id", "probability"]
+    assert scored.count() == features.count()
     weights = recommend.model_weights(spark, model)
     assert weights.count() == len(model.coefficients) + 1
     features.unpersist()
