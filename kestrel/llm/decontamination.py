@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.arrays import text_chunks
 
-EDIT_SHARE = 0.08  # edits allowed per letter of an item
+EDIT_SHARE = 0.06  # edits allowed per letter of an item
 LEAST_PIECE = 8  # letters; shorter pieces would hit everywhere, so short items allow fewer edits
 BLOCK_LETTERS = 4_000_000  # of benchmark text searched in one pass over the documents
 _GAPS = re.compile(r"[\W_]+")
@@ -139,7 +139,7 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``documents`` (with a ``text``) and the array ``leaks`` of (item_id, edits,
     passage_start, passage_end), one for each benchmark item that the text holds with at
-    most 8% of its letters edited.  Case, punctuation and spacing do not count.  Texts are
+    most 6% of its letters edited.  Case, punctuation and spacing do not count.  Texts are
     searched whole; null and empty ones hold nothing, like all texts when there are no
     items.  A column that is already named ``leaks`` is replaced."""
     found = documents.drop("leaks").withColumn("leaks", F.expr(
