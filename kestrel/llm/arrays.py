@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
@@ -47,6 +49,11 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text", chunk_bytes: int =
         at = end
 
 
+def schema_with(table: DataFrame, added: str) -> StructType:
+    """The schema of ``table`` with more fields, given in DDL."""
+    return StructType(table.schema.fields + StructType.fromDDL(added).fields)
+
+
 def word_spans(text: np.ndarray, offsets: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of every word, and for each text the index of its first word

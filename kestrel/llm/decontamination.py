@@ -144,7 +144,6 @@ def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
     items.  A column that is already named ``leaks`` is replaced."""
     found = documents.drop("leaks").withColumn("leaks", F.expr(
         "cast(array() as array<struct<item_id:long,edits:int,passage_start:int,passage_end:int>>)"))
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in found.schema)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("passage_start", pa.int32()),
                                ("passage_end", pa.int32())]))
     for block in item_blocks(items):
@@ -159,7 +158,7 @@ def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
                                                      strict=True)]
                     yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(leaks, kind)], part.schema.names)
 
-        found = found.mapInArrow(add, fields)
+        found = found.mapInArrow(add, found.schema)
     return found
 
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.arrays import schema_with
+
 UNKNOWN = "und"
 DIMENSIONS = 1024
 LETTERS = 64  # codes; 0 stands for everything between words
@@ -99,7 +101,6 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray])
     has no letter, and every text where no language was learned, gets ``und`` and 0.
     Columns that already have these names are replaced."""
     documents = documents.drop("lang_pred", "score")
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema)
     names = [*prototypes, UNKNOWN]
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS, np.float32)])
 
@@ -119,7 +120,7 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray])
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], [*batch.schema.names, "lang_pred", "score"])
 
-    return documents.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+    return documents.mapInArrow(predict, schema_with(documents, "lang_pred string, score double"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

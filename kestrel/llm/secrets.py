@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.arrays import text_chunks
+from kestrel.llm.arrays import schema_with, text_chunks
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -123,7 +123,6 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     already have one of these names are replaced.  Null, empty and blank texts have no
     secrets; texts of any length are scanned whole."""
     documents = documents.drop("secrets", "clean_text")
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +136,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
                     [*part.columns, pa.array(rows, kind), pa.array(clean, pa.string())],
                     [*part.schema.names, "secrets", "clean_text"])
 
-    return documents.mapInArrow(
-        scan, f"{fields}, secrets array<struct<start:long,end:long,kind:string>>, clean_text string")
+    return documents.mapInArrow(scan, schema_with(
+        documents, "secrets array<struct<start:long,end:long,kind:string>>, clean_text string"))
 
 
 def secret_digests(documents: DataFrame) -> DataFrame:
