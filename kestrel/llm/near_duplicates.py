@@ -84,22 +84,22 @@ def _entries(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([entries.cast(pa.binary())], ["entry"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, again: bool) -> Iterator[pa.RecordBatch]:
     held = np.zeros((0, _ENTRY), np.uint64)
     for batch in batches:
         fresh = np.frombuffer(b"".join(batch.column("entry").to_pylist()), np.uint64)
         rows = np.concatenate([held, fresh.reshape(-1, _ENTRY)])
         for at in range(0, len(rows) - reach, 1 << 16):
-            yield _pairs(rows[at:min(at + (1 << 16), len(rows) - reach)], rows[at:], reach)
+            yield _pairs(rows[at:min(at + (1 << 16), len(rows) - reach)], rows[at:], reach, again)
         held = rows[-reach:]
-    yield _pairs(held, held, reach)
+    yield _pairs(held, held, reach, again)
 
 
-def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int) -> pa.RecordBatch:
+def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.RecordBatch:
     """Likely links from ``heads`` to their next ``reach`` followers of other groups.
     Where even the last follower shares the shortest prefix, the region is dense: the head
     is paired with the most similar follower alone, and with itself as a mark for a later
-    search."""
+    search.  When searching ``again``, every head takes its four most similar followers."""
     n = len(heads)
     unlike = np.full((n, reach), 255, np.uint8)
     dense = np.zeros(n, bool)
@@ -113,9 +113,10 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int) -> pa.RecordBatch:
         differ = (differ | (differ >> np.uint64(1))) & _ODD_BITS
         unlike[near, gap - 1] = np.bitwise_count(differ).sum(axis=1)
     keep = unlike <= MOST_UNLIKE
-    if n:
-        best = np.arange(reach) == unlike.argmin(axis=1)[:, None]
-        keep &= best | ~dense[:, None]
+    if again:
+        keep &= unlike <= np.partition(unlike, 3, axis=1)[:, 3:4]
+    elif n:
+        keep &= (np.arange(reach) == unlike.argmin(axis=1)[:, None]) | ~dense[:, None]
     head, gap = np.nonzero(keep)
     a, b = heads[head, 3].view(np.int64), rows[head + gap + 1, 3].view(np.int64)
     marked = heads[dense, 3].view(np.int64)
@@ -131,7 +132,7 @@ def _search(signed: DataFrame, turn: int, reach: int) -> DataFrame:
     return (signed.select("doc_id", "group", "levels", "marks")
             .mapInArrow(lambda batches: _entries(batches, turn), "entry binary")
             .repartitionByRange("entry").sortWithinPartitions("entry")
-            .mapInArrow(lambda batches: _neighbours(batches, reach), _PAIRS)
+            .mapInArrow(lambda batches: _neighbours(batches, reach, turn > 0), _PAIRS)
             .groupBy("a", "b").agg(F.min("unlike").alias("unlike")))
 
 
