@@ -196,9 +196,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     classes = _stored(classes, f"{root}/classes")
     candidates = _stored(_search(classes.withColumn("group", F.col("doc_id")), 0, 8), f"{root}/candidates")
 
-    # the texts of all candidates, each once
+    # the texts of all candidates, each once; one plan at every size, as the ids have no bound
     ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    texts = _stored(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), f"{root}/texts")
+    texts = _stored(documents.join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), f"{root}/texts")
 
     # first the most similar earlier partner of each document; then, of the other
     # candidates, those that would still join two components
