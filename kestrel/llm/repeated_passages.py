@@ -23,6 +23,7 @@ SEED_WORDS = 6
 WINDOW = 15  # consecutive sequences of which the one with the least hash is a seed
 LEAST_WORDS = 50  # of a reported passage
 LEAST_ALIKE = 0.7  # share of the passage's words that the alignment matches
+LEAST_SPAN = LEAST_WORDS - 2 * (WINDOW - 1)  # words from the first to the last seed of such a passage
 GAP_COST = 0.08  # of a word skipped between two matches, in matched words
 MISMATCH, GIVE_UP = 2, 6  # cost of a different word past a chain's end, and where to stop
 
@@ -125,11 +126,12 @@ def chains(places: list[int], others: list[int]) -> list[tuple[int, int]]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of every pair of documents; a pair's matches stand together, by place."""
+    """Chains of every pair of documents that are long enough to lie in a reported passage; a
+    pair's matches stand together, by place."""
     def close(group: list[np.ndarray]) -> list[tuple]:
         doc, place, other, other_place = (np.concatenate(c).tolist() for c in zip(*group, strict=True))
         return [(doc[0], place[i], place[j] + SEED_WORDS, other[0], other_place[i], other_place[j] + SEED_WORDS)
-                for i, j in chains(place, other_place)]
+                for i, j in chains(place, other_place) if place[j] + SEED_WORDS - place[i] >= LEAST_SPAN]
 
     held: list[list[np.ndarray]] = []
     for batch in batches:
