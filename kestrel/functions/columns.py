@@ -39,10 +39,16 @@ def url_path(url: Column) -> Column:
 
 
 # time
+def utc_timestamp(text: Column, pattern: str) -> Column:
+    """Parse text without a zone as UTC, whatever the session's time zone; null if it does
+    not match the pattern."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+
+
 def parse_time(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss", default_ms: int | None = 0
                ) -> Column:
     """Parse text as a UTC timestamp; unparsable text gives ``default_ms`` (or null)."""
-    ts = F.try_to_timestamp(text, F.lit(pattern))
+    ts = utc_timestamp(text, pattern)
     if default_ms is None:
         return ts
     return F.coalesce(ts, F.timestamp_millis(F.lit(default_ms)))

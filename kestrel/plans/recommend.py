@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.columns import utc_timestamp
 from kestrel.operators.joins import checked_broadcast
 from kestrel.operators.ordering import global_row_number
 from kestrel.session import work_path
@@ -316,8 +317,11 @@ def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # word vectors, item vectors and similar items
 
 def train_word_vectors(tokens: DataFrame, size: int = 128, window: int = 5, min_count: int = 3,
-                       max_iter: int = 5, seed: int = 42, partitions: int = 1):
+                       max_iter: int = 5, seed: int = 42, partition_rows: int = 5_000):
+    """Skip-gram vectors, trained side by side on parts of about ``partition_rows`` texts
+    whose updates are joined after every pass."""
     from pyspark.ml.feature import Word2Vec
+    partitions = tokens.count() // partition_rows + 1
     return Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, maxIter=max_iter,
                     seed=seed, numPartitions=partitions, inputCol="words",
                     outputCol="_vec").fit(tokens)
@@ -410,7 +414,7 @@ def viewer_profiles(actions: DataFrame, items: DataFrame, keywords: DataFrame, u
                    .replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
     lengths = items.select(F.col("id").alias("item_id"), "length").where(F.col("length") > 0)
     views = actions.where(F.col("duration") >= 0).join(lengths, "item_id")
-    seen = F.coalesce(F.try_to_timestamp(F.col("time"), F.lit(ACTION_TIME_PATTERN)),
+    seen = F.coalesce(utc_timestamp(F.col("time"), ACTION_TIME_PATTERN),
                       F.timestamp_seconds(F.lit(0)))
     age = F.lit(as_of_ms) - F.unix_millis(seen)
     days = F.floor(age / F.lit(DAY_MS))

@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.columns import utc_day
 from kestrel.operators.joins import checked_broadcast
-from kestrel.plans.traffic import latest_limits, normalised_pass, rejection_reason
+from kestrel.plans.traffic import DAY_MS, HOUR_MS, latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
 from kestrel.sources.tables import read_stream, read_table
 
@@ -83,7 +84,8 @@ def rolling_pass_archive(stream: DataFrame, out_dir: str, checkpoint: str,
     valid = (stream.where(rejection_reason().isNull()).select(*normalised_pass())
              .dropDuplicates(["seq"]))
     rows = valid.select("seq", "action_time", "monitor_id", "car", "speed",
-                        F.date_format(F.timestamp_millis("action_time"), "yyyy-MM-dd--HH")
+                        F.concat(utc_day(F.col("action_time")).cast("string"), F.lit("--"),
+                                 F.lpad(F.floor(F.pmod("action_time", F.lit(DAY_MS)) / HOUR_MS).cast("string"), 2, "0"))
                         .alias("bucket"))
     writer = (rows.writeStream.format("parquet").partitionBy("bucket")
               .option("path", out_dir).option("maxRecordsPerFile", max_file_bytes // PASS_ROW_BYTES))
@@ -258,11 +260,9 @@ def online_recall_stream(spark: SparkSession, actions: DataFrame, items: DataFra
     def write(batch: DataFrame, batch_id: int) -> None:
         recs = (batch.join(similar.select("item_id", "other_id"), "item_id")
                 .select("sn", F.col("other_id").alias("item_id")).distinct())
-        try:
+        if batch_id:  # the first batch has no history
             history = spark.read.parquet(history_dir).where(F.col("batch_id") < batch_id)
             recs = recs.join(history.select("sn", "item_id"), ["sn", "item_id"], "left_anti")
-        except Exception:
-            pass  # no history yet: the first batch
         recs.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
 
     run_stream(events.writeStream.foreachBatch(write), checkpoint, processing_time=every)
