@@ -54,9 +54,9 @@ def sequence_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]  # one gap between words
     if len(codes) < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    counts = np.bincount((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:])
-    found = np.flatnonzero(counts)
-    return found, counts[found]
+    keys = np.sort((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:])
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 def profile(sequences: np.ndarray, counts: np.ndarray) -> np.ndarray:
