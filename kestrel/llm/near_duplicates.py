@@ -160,14 +160,17 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _joined(spark: SparkSession, groups: DataFrame, pairs: DataFrame, texts: DataFrame, path: str
-            ) -> tuple[DataFrame, bool]:
-    """The components after confirming the pairs that lie between two of them, and whether
-    any was confirmed."""
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are not yet in one component."""
     left = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
     right = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    pairs = (pairs.join(left, "a", "left").join(right, "b", "left")
-             .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
+    return (pairs.join(left, "a", "left").join(right, "b", "left")
+            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
+
+
+def _joined(spark: SparkSession, groups: DataFrame, pairs: DataFrame, texts: DataFrame, path: str
+            ) -> tuple[DataFrame, bool]:
+    """The components after confirming the pairs, and whether any was confirmed."""
     links = _stored(_confirmed(pairs, texts), path)
     if links.isEmpty():
         return groups, False
@@ -205,18 +208,22 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     pairs = candidates.where("a < b")
     best = pairs.groupBy("b").agg(F.min(F.struct("unlike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
     groups = connected_components(spark, _stored(_confirmed(best, texts), f"{root}/links"))
-    groups = _joined(spark, groups, pairs.join(best, ["a", "b"], "left_anti"), texts, f"{root}/more_links")[0]
+    others = _between_groups(pairs.join(best, ["a", "b"], "left_anti"), groups)
+    groups = _joined(spark, groups, others, texts, f"{root}/more_links")[0]
 
     # dense regions hid some followers: search them again in other orders and further,
-    # past the documents of the same component, until that links nothing new
+    # past the documents of the same component, until that links nothing new; a pair that
+    # was compared before is not compared again
     dense = _stored(classes.join(candidates.where("a = b").select(F.col("a").alias("doc_id")), "doc_id"),
                     f"{root}/dense")
-    turn, found = 0, not dense.isEmpty()
+    turn, found, compared = 0, not dense.isEmpty(), pairs.select("a", "b")
     while found:
         turn += 1
         grouped = (dense.join(groups, F.col("doc_id") == F.col("node"), "left")
                    .withColumn("group", F.coalesce("component", "doc_id")))
-        pairs = _search(grouped, turn, 256).where("a < b")
+        pairs = _stored(_search(grouped, turn, 256).where("a < b").select("a", "b")
+                        .join(compared, ["a", "b"], "left_anti"), f"{root}/dense_pairs_{turn}")
+        compared = compared.union(pairs)
         groups, found = _joined(spark, groups, pairs, texts, f"{root}/dense_links_{turn}")
 
     of_class = (classes.select("digest", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
