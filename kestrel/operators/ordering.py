@@ -2,11 +2,10 @@
 
 An unpartitioned window (``Window.orderBy`` without ``partitionBy``) runs in one
 task.  The helpers here instead cut the order key into contiguous ranges
-(buckets) chosen from a bounded sample, run the window inside each bucket, and
-stitch buckets together with a prefix over the per-bucket summaries.  The
+(buckets), work inside each bucket, and stitch buckets together with a prefix over the per-bucket summaries.  The
 summary table has one row per bucket, so it is small and of known size and is
-broadcast back.  Boundaries are taken over the full sort key (ties included),
-so a hot value of the first key column is still split across buckets.
+broadcast back.  Rows are numbered by ranges of the full sort key, so a hot value
+of the first key column is still split across buckets.
 """
 
 from __future__ import annotations
@@ -16,116 +15,39 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import work_path
+
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 64
 BUCKET = "_bucket"
 
 
 MIN_ROWS_PER_BUCKET = 1_000
 
 
-def _bucket_count(df: DataFrame, rows: int, rows_per_bucket: int, cap: int = MAX_BUCKETS) -> int:
+def _bucket_count(df: DataFrame, rows: int, rows_per_bucket: int) -> int:
     """Enough buckets for ``rows_per_bucket`` rows each, and at least one per shuffle
     partition so the bucketed window runs in parallel (fewer only for tiny inputs)."""
     parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(math.ceil(rows / max(1, rows_per_bucket)),
                  min(parallel, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
-    return max(1, min(cap, wanted))
-
-
-def _key_struct(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c).alias(c) for c in cols])
-
-
-def _literal_struct(cols: list[str], types: dict, values) -> Column:
-    return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, values)])
-
+    return max(1, wanted)
 
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Binary search: index of the bucket in [lo, hi] that holds ``key``."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _search(key, bounds, lo, mid - 1)) \
-        .otherwise(_search(key, bounds, mid, hi))
 
-
-def range_bucket(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                 seed: int = 17, boundary_cols: int | None = None,
-                 rows: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_bucket``: contiguous, ordered ranges of ``order_cols`` of roughly equal size.
-
-    Boundaries come from a sample of about ``SAMPLE_PER_BUCKET`` rows per bucket, so the
-    driver receives at most a few hundred thousand key tuples whatever the table size.
-    Only the first ``boundary_cols`` order columns form boundaries (all by default); pass
-    a short text prefix as the first column to keep sampled keys small.
-    """
-    order_cols = order_cols[:boundary_cols] if boundary_cols else order_cols
-    rows = df.count() if rows is None else rows
-    buckets = _bucket_count(df, rows, rows_per_bucket)
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0)), 1
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / rows)
-    sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed)
-              .dropna().collect()]
-    sample.sort()
-    cuts = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, i * len(sample) // buckets)]
-        if not cuts or b > cuts[-1]:
-            cuts.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = _key_struct(order_cols)
-    bounds = [_literal_struct(order_cols, types, b) for b in cuts]
-    return df.withColumn(BUCKET, _search(key, bounds, 0, len(cuts))), len(cuts) + 1
-
-
-def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos",
-                      rows_per_bucket: int = ROWS_PER_BUCKET,
-                      boundary_cols: int | None = None, method: str = "auto") -> DataFrame:
+def global_row_number(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
     """Number rows 1..n by ``order_cols`` ascending across the whole table, without gaps.
 
-    ``order_cols`` must make a total order (end with a unique column).  Up to
-    ``MAX_BUCKETS`` buckets the rows are bucketed by sampled boundaries and numbered by a
-    window per bucket; beyond that (``method="range"``) Spark's range partitioner cuts
-    the table into any number of ordered partitions instead.
-    """
-    rows = df.count()
-    if method == "range" or (method == "auto" and rows > MAX_BUCKETS * rows_per_bucket):
-        return _range_row_number(df, order_cols, out, rows_per_bucket, rows)
-    bucketed, _ = range_bucket(df, order_cols, rows_per_bucket, boundary_cols=boundary_cols,
-                               rows=rows)
-    sizes = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        BUCKET,
-        F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET)
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order_cols))
-    return (bucketed.withColumn("_local", local)
-            .join(F.broadcast(offsets), BUCKET)
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop(BUCKET, "_local", "_offset"))
-
-
-def _range_row_number(df: DataFrame, order_cols: list[str], out: str,
-                      rows_per_bucket: int, rows: int) -> DataFrame:
-    """Range-partition by the full sort key, sort within partitions and take each row's
-    position from ``monotonically_increasing_id`` (partition id in the high bits, row
-    index in the low 33).  The numbered rows are written once under the checkpoint
-    folder, so the per-partition counts and the rows come from the same partitioning;
-    the counts (one row per partition) are prefix-summed and broadcast back."""
-    from kestrel.session import work_path
-    spark = df.sparkSession
-    parts = max(1, math.ceil(rows / max(1, rows_per_bucket)))
-    ranged = (df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_id", F.monotonically_increasing_id()))
-    path = work_path(spark, "row_number")
-    ranged.withColumn(BUCKET, F.shiftright("_id", 33)).withColumn(
-        "_local", (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)).drop("_id") \
-        .write.parquet(path)
-    numbered = spark.read.parquet(path)
+    ``order_cols`` must make a total order (end with a unique column).  Rows are range
+    partitioned by the full sort key and sorted within partitions; a row's place comes from
+    ``monotonically_increasing_id`` (partition in the high bits, row index in the low 33).
+    The numbered rows are written once under the checkpoint folder, so the counts per
+    partition and the rows come from the same partitioning."""
+    path = work_path(df.sparkSession, "row_number")
+    (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+     .withColumn("_id", F.monotonically_increasing_id())
+     .withColumn(BUCKET, F.shiftright("_id", 33))
+     .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_id")
+     .write.parquet(path))
+    numbered = df.sparkSession.read.parquet(path)
     sizes = numbered.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         BUCKET,
@@ -147,7 +69,7 @@ def linear_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER
     low, high, rows = stats[0], stats[1], stats[2]
     if not rows:
         return df.withColumn(BUCKET, F.lit(0)), 1
-    buckets = _bucket_count(df, rows, rows_per_bucket, cap=1 << 30)
+    buckets = _bucket_count(df, rows, rows_per_bucket)
     width = max(1, math.ceil((high - low + 1) / buckets))
     bucket = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("long")
     return df.withColumn(BUCKET, bucket), buckets

@@ -433,14 +433,16 @@ def first_alert_per_day(alerts: DataFrame) -> DataFrame:
                     "_a.alert_time"))
 
 
-def first_violation_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_violation_per_day(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The earliest cloned-plate alert per car and UTC day, inserted into the daily
-    violation table only where the car has no row for that day; returns the table."""
+    violation table only where the car has no row for that day; returns the table.
+    ``table`` is the path of an earlier run's table (None: a new one)."""
     from kestrel.session import work_path
     from kestrel.sources.files import insert_new_keys
-    table = work_path(spark, "daily_violations")
+    exists = table is not None
+    table = table or work_path(spark, "daily_violations")
     insert_new_keys(spark, first_alert_per_day(cloned_plates(spark, data_dir)), ["car", "day"],
-                    table, exists=False)
+                    table, exists)
     return spark.read.parquet(table)
 
 
@@ -497,14 +499,15 @@ def watch_list_tracks(passes: DataFrame, violations: DataFrame) -> DataFrame:
             .select("row_key", "_t.*"))
 
 
-def violator_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the tracks of watch-listed cars into a keyed track table; return the table."""
+def violator_tracks(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    """Upsert the tracks of watch-listed cars into the track table at ``current`` (None: an
+    empty one); return the new snapshot."""
     from kestrel.session import work_path
     from kestrel.sources.files import upsert_keyed
     tracks = watch_list_tracks(load_valid_passes(spark, data_dir),
                                read_table(spark, data_dir, "violation_list"))
     store = work_path(spark, "track_store")
-    return upsert_keyed(spark, None, tracks, ["row_key"], "seq", store)
+    return upsert_keyed(spark, current, tracks, ["row_key"], "seq", store)
 
 
 VIOLATOR_TRACKS_SQL = f"""

@@ -129,9 +129,10 @@ def test_global_order_helpers_with_many_buckets(spark):
     rows = [(i, float(i % 7)) for i in range(1, 2001)]
     df = spark.createDataFrame(rows, "seq bigint, speed double")
     want = {seq: i + 1 for i, (seq, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
-    for method in ("auto", "range"):
-        numbered = global_row_number(df, ["speed", "seq"], "pos", rows_per_bucket=100,
-                                     method=method)
+    for coalesce in ("true", "false"):  # one range, and one per shuffle partition
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        numbered = global_row_number(df, ["speed", "seq"], "pos")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         assert {r.seq: r.pos for r in numbered.collect()} == want
     maxed = with_prefix_max(df.withColumn("t", (F.col("seq") * 37) % 1000), "seq", "t", "m",
                             rows_per_bucket=100)
@@ -196,3 +197,18 @@ def test_cloned_plates_with_hot_plates_split_into_chunks(spark, data_root):
     got = {tuple(r) for r in traffic.cloned_plate_alerts(
         valid, chunk_width=500, hot_fraction=1.0, hot_share=0.001).collect()}
     assert got == brute_force_alerts(rows) and got
+
+
+def test_second_runs_respect_earlier_tables(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    tracks = traffic.violator_tracks(spark, data_dir)
+    first = tracks.limit(1).withColumn("row_key", F.lit("earlier"))  # made up: a track of an earlier run
+    first.write.parquet(str(tmp_path / "tracks"))
+    again = traffic.violator_tracks(spark, data_dir, str(tmp_path / "tracks"))
+    assert sorted(again.collect()) == sorted(tracks.union(first).collect())
+
+    daily = traffic.first_violation_per_day(spark, data_dir)
+    kept = daily.limit(1).withColumn("seq", F.lit(-1).cast("long"))  # made up: an earlier alert of that day
+    kept.write.parquet(str(tmp_path / "daily"))
+    again = traffic.first_violation_per_day(spark, data_dir, str(tmp_path / "daily")).collect()
+    assert len(again) == daily.count() and [r.seq for r in again].count(-1) == 1
