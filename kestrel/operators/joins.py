@@ -1,18 +1,10 @@
-"""Join and grouping operators for skewed keys, with size-checked broadcasts."""
+"""Join and grouping operators for skewed keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast only after counting it; larger sides are left to the
-    planner (sort-merge or shuffled hash join, with adaptive skew splitting)."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
 
 def salt_of(row_id: Column, salts: int) -> Column:
     """A stable salt in [0, salts) from a row identifier."""

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import checked_broadcast
 from kestrel.operators.ordering import global_row_number
 
 
@@ -51,10 +50,9 @@ def sample_rows(df: DataFrame, fraction: float, with_replacement: bool = False,
 
 def lookup_with_default(df: DataFrame, dim: DataFrame, key: str, value: str, default,
                         out: str | None = None) -> DataFrame:
-    """Decode ``key`` against a dimension (one value per key); a miss gets ``default``.
-    The dimension is broadcast after its size is checked."""
+    """Decode ``key`` against a dimension (one value per key); a miss gets ``default``."""
     one = dim.groupBy(key).agg(F.first(value).alias("_value"))
-    return (df.join(checked_broadcast(one), key, "left")
+    return (df.join(one, key, "left")
             .withColumn(out or value, F.coalesce("_value", F.lit(default))).drop("_value"))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import utc_timestamp
-from kestrel.operators.joins import checked_broadcast
 from kestrel.operators.ordering import global_row_number
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -363,17 +362,17 @@ def keyword_item_vectors(keywords: DataFrame, tfidf: DataFrame, word_vecs: DataF
         lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias("vector"))
 
 
-def catalogue_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = Catalogue(spark, data_dir, materialize=True)
+def stored_item_vectors(cat: Catalogue) -> DataFrame:
+    """The item vectors of a catalogue, written once for all later steps that read them."""
+    path = work_path(cat.spark, "item_vectors")
     vecs = word_vector_table(train_word_vectors(cat.tokens))
-    return keyword_item_vectors(cat.keywords, cat.tfidf, vecs, cat.vocab)
+    keyword_item_vectors(cat.keywords, cat.tfidf, vecs, cat.vocab).write.parquet(path)
+    return cat.spark.read.parquet(path)
 
 
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one vector per item over the keyword vocabulary."""
-    path = work_path(spark, "item_vectors")
-    catalogue_item_vectors(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored_item_vectors(Catalogue(spark, data_dir))
 
 
 def similar_item_pairs(vectors: DataFrame, max_dist: float = 1.0, bucket_length: float = 2.0,
@@ -395,7 +394,7 @@ def similar_item_pairs(vectors: DataFrame, max_dist: float = 1.0, bucket_length:
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the similarity table and return it."""
     path = work_path(spark, "similarity")
-    similar_item_pairs(catalogue_item_vectors(spark, data_dir)).write.parquet(path)
+    similar_item_pairs(item_vectors(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -436,11 +435,12 @@ def profile_inputs(spark: SparkSession, data_dir: str, materialize: bool = False
     return cat, profile
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert viewer profiles into the profile store (keyed by viewer and item)."""
+def user_profile(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    """Upsert viewer profiles, keyed by viewer and item, into the profile store at
+    ``current`` (None: an empty one); return the new snapshot."""
     from kestrel.sources.files import upsert_keyed
     _, profile = profile_inputs(spark, data_dir)
-    return upsert_keyed(spark, None, profile, ["sn", "item_id"], "last_time",
+    return upsert_keyed(spark, current, profile, ["sn", "item_id"], "last_time",
                         work_path(spark, "profile_store"))
 
 
@@ -468,16 +468,17 @@ def content_candidates(actions: DataFrame, items: DataFrame, similar: DataFrame,
     return recs
 
 
-def content_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Content recall against an empty history; the recalled pairs are appended to the
+def content_recall(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Items like those that a viewer partly watched, minus the recommendation history at
+    the path ``history`` (None: start a new one); the recalled pairs are appended to the
     history and the recall table is returned."""
     cat = Catalogue(spark, data_dir, materialize=True)
-    vecs = word_vector_table(train_word_vectors(cat.tokens))
-    similar = similar_item_pairs(keyword_item_vectors(cat.keywords, cat.tfidf, vecs, cat.vocab))
-    recs = content_candidates(read_table(spark, data_dir, "user_action"), cat.items, similar, None)
+    similar = similar_item_pairs(stored_item_vectors(cat))
+    recs = content_candidates(read_table(spark, data_dir, "user_action"), cat.items, similar,
+                              spark.read.parquet(history) if history else None)
     path = work_path(spark, "content_recall")
     recs.write.parquet(path)
-    append_history(spark, spark.read.parquet(path), work_path(spark, "recall_history"))
+    append_history(spark, spark.read.parquet(path), history or work_path(spark, "recall_history"))
     return spark.read.parquet(path)
 
 
@@ -507,14 +508,14 @@ def als_recommendations(profile: DataFrame, history: DataFrame | None, k: int =
     return recs, model, ratings
 
 
-def als_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collaborative recall; the pairs are written as the recall table and appended to the
-    cumulative history."""
+def als_recall(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Collaborative recall, minus the recommendation history at the path ``history`` (None:
+    start a new one); the pairs are written as the recall table and appended to the history."""
     _, profile = profile_inputs(spark, data_dir)
-    recs, _, _ = als_recommendations(profile, None)
+    recs, _, _ = als_recommendations(profile, spark.read.parquet(history) if history else None)
     path = work_path(spark, "als_recall")
     recs.write.parquet(path)
-    append_history(spark, spark.read.parquet(path), work_path(spark, "recall_history"))
+    append_history(spark, spark.read.parquet(path), history or work_path(spark, "recall_history"))
     return spark.read.parquet(path)
 
 
@@ -558,7 +559,8 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
                      profile: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(sn, item_id, label, features) per viewing action: the item vector, one-hot
     province, one-hot city, and the item's keyword slots holding the viewer's profile
-    score for it.  Vectors are assembled JVM-side by ML transformers."""
+    score for it.  An item without a vector counts as all zeros.  Vectors are assembled
+    JVM-side by ML transformers."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import (CountVectorizerModel, Interaction, OneHotEncoder,
                                     VectorAssembler)
@@ -571,16 +573,17 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
     keywords = [r[0] for r in kind("keyword").orderBy("idx").select("value").collect()]
     lengths = items.select(F.col("id").alias("item_id"), "length").where(F.col("length") > 0)
     acts = (actions.where(F.col("duration").isNotNull()).join(lengths, "item_id")
-            .withColumn("label", click_label(F.col("duration"), F.col("length")))
-            .join(item_vecs.select("item_id", array_to_vector("vector").alias("_item_vec")),
-                  "item_id"))
+            .withColumn("label", click_label(F.col("duration"), F.col("length"))))
+    widest = item_vecs.agg(F.max(F.size("vector"))).first()[0] or 0
+    item_vec = array_to_vector(F.coalesce("vector", F.array_repeat(F.lit(0.0), widest)))
     prof = profile.select("sn", "item_id", "score", "province", "city", "keywords")
     prov = kind("province").select(F.col("value").alias("province"), F.col("idx").alias("_p"))
     city = kind("city").select(F.col("value").alias("city"), F.col("idx").alias("_c"))
     rows = (acts.join(prof, ["sn", "item_id"], "left")
-            .join(checked_broadcast(prov), "province", "left")
-            .join(checked_broadcast(city), "city", "left")
-            .select("sn", "item_id", "label", "_item_vec",
+            .join(prov, "province", "left")
+            .join(city, "city", "left")
+            .join(item_vecs, "item_id", "left")
+            .select("sn", "item_id", "label", item_vec.alias("_item_vec"),
                     F.coalesce("score", F.lit(0.0)).alias("_score"),
                     F.coalesce("keywords", F.array().cast("array<string>")).alias("_kw"),
                     # unknown province or city maps to the dropped last slot: all zeros
@@ -602,8 +605,7 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
 
 def ranking_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cat, profile = profile_inputs(spark, data_dir, materialize=True)
-    vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
-                                word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
+    vecs = stored_item_vectors(cat)
     return ctr_feature_rows(read_table(spark, data_dir, "user_action"), cat.items, vecs, profile,
                             feature_dictionary(profile))
 
@@ -667,8 +669,7 @@ def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
     from kestrel.sources.files import upsert_keyed
     cat, profile = profile_inputs(spark, data_dir, materialize=True)
-    vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
-                                word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
+    vecs = stored_item_vectors(cat)
     feats = ctr_feature_rows(read_table(spark, data_dir, "user_action"), cat.items, vecs, profile,
                              feature_dictionary(profile))
     pairs = (feats.groupBy("sn", "item_id").agg(F.first("features").alias("features"))

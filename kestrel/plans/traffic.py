@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.joins import checked_broadcast, join_hot_keys, join_salted, salted_count
+from kestrel.operators.joins import join_hot_keys, join_salted, salted_count
 from kestrel.operators.keyed import (keyed_as_of, keyed_neighbour, keyed_running_sum,
                                      runs_within)
 from kestrel.operators.ordering import global_row_number, with_prefix_max
@@ -177,7 +177,7 @@ SELECT window_start, window_end, monitor_id, avg_speed, car_count FROM w
 
 def speeding_passes(passes: DataFrame, monitors: DataFrame, factor: float = 1.1) -> DataFrame:
     """Passes faster than ``factor`` times their monitor's posted limit."""
-    limits = checked_broadcast(posted_limits(monitors))
+    limits = posted_limits(monitors)
     return (passes.join(limits, "monitor_id")
             .where(F.col("speed_limit").cast("double") * F.lit(factor) < F.col("speed"))
             .select("seq", "car", "monitor_id", "road_id", "speed", "speed_limit", "action_time"))
@@ -204,7 +204,7 @@ WHERE m.speed_limit > 0 AND CAST(m.speed_limit AS DOUBLE) * 1.1 < p.speed
 
 def area_daily_report(passes: DataFrame, monitors: DataFrame, factor: float = 1.1) -> DataFrame:
     """Per area and UTC day: passes, distinct cars, mean speed and speeding passes."""
-    limits = checked_broadcast(posted_limits(monitors))
+    limits = posted_limits(monitors)
     flagged = (passes.join(limits, "monitor_id", "left")
                .withColumn("_speeding", F.coalesce(
                    F.col("speed_limit").cast("double") * F.lit(factor) < F.col("speed"), F.lit(False)))
@@ -238,7 +238,7 @@ def limits_as_of(passes: DataFrame, monitors: DataFrame, changes: DataFrame) ->
     pass (ties to the larger change id), else the monitor table's limit."""
     joined = keyed_as_of(passes, changes, "monitor_id", "action_time", "changed_at",
                          "change_id", ["speed_limit"], "_change")
-    base = checked_broadcast(monitors.select("monitor_id", F.col("speed_limit").alias("_base")))
+    base = monitors.select("monitor_id", F.col("speed_limit").alias("_base"))
     return (joined.join(base, "monitor_id", "left")
             .withColumn("limit_in_force", F.when(F.col("_change").isNotNull(),
                                                  F.col("_change.speed_limit"))
@@ -451,7 +451,7 @@ def dangerous_runs(passes: DataFrame, monitors: DataFrame, factor: float = 1.2,
                    within_ms: int = 120_000) -> DataFrame:
     """Every run of ``min_count`` or more passes of a car above ``factor`` times the limit
     within ``within_ms``; an unlisted or unlimited monitor has ``default_limit``."""
-    limits = checked_broadcast(monitors.select("monitor_id", "speed_limit"))
+    limits = monitors.select("monitor_id", "speed_limit")
     limit = F.when(F.col("speed_limit") > 0, F.col("speed_limit")).otherwise(F.lit(default_limit))
     fast = (passes.join(limits, "monitor_id", "left")
             .where(limit.cast("double") * F.lit(factor) < F.col("speed")))

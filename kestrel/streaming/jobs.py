@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import utc_day
-from kestrel.operators.joins import checked_broadcast
 from kestrel.plans.traffic import DAY_MS, HOUR_MS, latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
 from kestrel.sources.tables import read_stream, read_table
@@ -112,7 +111,7 @@ def refreshing_limit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
         snapshot = latest_limits(read_table(spark, data_dir, "monitor_info"),
                                  read_table(spark, data_dir, "limit_changes"))
-        limits = checked_broadcast(snapshot.select("monitor_id", "speed_limit"))
+        limits = snapshot.select("monitor_id", "speed_limit")
         return batch.join(limits, "monitor_id", "left").select(
             "seq", "action_time", "monitor_id", "car", "speed", "speed_limit")
 
@@ -198,7 +197,7 @@ def blacklist_table(spark: SparkSession, entries=BLACKLIST) -> DataFrame:
 def filter_flagged_viewers(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Drop actions of viewers flagged on the blacklist (exact match); unflagged entries
     pass.  A stream-static anti join: the blacklist is broadcast when small, the stream never."""
-    flagged = checked_broadcast(blacklist.where(F.col("flagged")).select("sn"))
+    flagged = blacklist.where(F.col("flagged")).select("sn")
     return actions.join(flagged, "sn", "left_anti")
 
 
@@ -270,13 +269,10 @@ def online_recall_stream(spark: SparkSession, actions: DataFrame, items: DataFra
 
 def online_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar items recommended on strong viewing events of the action stream, minus history."""
-    from kestrel.plans.recommend import Catalogue, keyword_item_vectors, similar_item_pairs, \
-        train_word_vectors, word_vector_table
+    from kestrel.plans.recommend import Catalogue, similar_item_pairs, stored_item_vectors
     cat = Catalogue(spark, data_dir, materialize=True)
-    vecs = keyword_item_vectors(cat.keywords, cat.tfidf,
-                                word_vector_table(train_word_vectors(cat.tokens)), cat.vocab)
     similar_path = work_path(spark, "similarity")
-    similar_item_pairs(vecs).write.parquet(similar_path)
+    similar_item_pairs(stored_item_vectors(cat)).write.parquet(similar_path)
     out = work_path(spark, "online_recall")
     online_recall_stream(spark, read_stream(spark, data_dir, "user_action"), cat.items,
                          spark.read.parquet(similar_path), out, out + "/_checkpoint")

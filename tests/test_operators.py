@@ -149,3 +149,11 @@ def test_jdbc_round_trip(spark):
         pytest.skip(f"no embedded database driver: {type(exc).__name__}")
     got = files.read_jdbc(spark, url, "monitors", "speed_limit > 0").collect()
     assert [tuple(r) for r in got] == [("0001", 60)]
+
+
+def test_mean_is_rounded_half_up_even_for_millions_of_rows(spark):
+    from kestrel.plans.events import half_up_2dp_of_mean
+    n = 3_000_000  # 0.005 of them is the limit between 0.00 and 0.01
+    rows = spark.createDataFrame([(0, 15_000, n), (1, 14_999, n), (2, -15_000, n), (3, 7, 2)], "id int, total long, n long")
+    got = dict(rows.select("id", half_up_2dp_of_mean(F.col("total"), F.col("n"))).collect())
+    assert got == {0: 0.01, 1: 0.0, 2: -0.01, 3: 3.5}

@@ -84,6 +84,29 @@ def test_recall_never_repeats_history(spark, data_root):
     assert mse < var
 
 
+def test_a_second_recall_skips_and_extends_the_history(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    seen = recommend.als_recall(spark, data_dir).select("sn", "item_id").limit(50).collect()
+    history = str(tmp_path / "history")
+    spark.createDataFrame(seen, "sn string, item_id bigint").write.parquet(history)
+    second = {(r.sn, r.item_id) for r in recommend.als_recall(spark, data_dir, history).collect()}
+    assert second and not second & {tuple(r) for r in seen}
+    after = {(r.sn, r.item_id) for r in spark.read.parquet(history).collect()}
+    assert after == second | {tuple(r) for r in seen}
+
+
+def test_every_action_has_features_without_an_item_vector(spark):
+    # made-up actions; item 2 has no vector and no profile
+    actions = spark.createDataFrame([("u1", 1, 30), ("u1", 2, 5)], "sn string, item_id bigint, duration bigint")
+    items = spark.createDataFrame([(1, 100), (2, 100)], "id bigint, length bigint")
+    vectors = spark.createDataFrame([(1, [0.5, 0.0])], "item_id bigint, vector array<double>")
+    profile = spark.createDataFrame([("u1", 1, 3.0, ["a"], "p", "c")], "sn string, item_id bigint, score double, "
+                                    "keywords array<string>, province string, city string")
+    rows = recommend.ctr_feature_rows(actions, items, vectors, profile, recommend.feature_dictionary(profile)).collect()
+    assert {r.item_id: (r.label, list(r.features.toArray())) for r in rows} == {
+        1: (1.0, [0.5, 0.0, 1.0, 1.0, 3.0]), 2: (0.0, [0.0] * 5)}
+
+
 def test_user_profile_scores(spark):
     # made-up actions: a view two days before the as-of time, one of a day, a complete one
     actions = spark.createDataFrame(
