@@ -3,8 +3,9 @@
 Every document gives seeds: hashes of six-word sequences, thinned so that any twenty words
 in a row keep one.  All documents with a seed are matched with one of them, the shortest, so
 that a passage found in very many documents gives one match each and not one for each pair.
-The matches of two documents are chained where they follow each other in both, and each
-chain is aligned word by word.
+The matches of two documents are chained where they follow each other in both.  Short codes
+of the words around a chain tell whether it can grow to a passage; if so, it is aligned word
+by word.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ SEED_WORDS = 6
 WINDOW = 15  # consecutive sequences of which the one with the least hash is a seed
 LEAST_WORDS = 50  # of a reported passage
 LEAST_ALIKE = 0.7  # share of the passage's words that the alignment matches
-LEAST_SPAN = LEAST_WORDS - 2 * (WINDOW - 1)  # words from the first to the last seed of such a passage
 GAP_COST = 0.08  # of a word skipped between two matches, in matched words
 MISMATCH, GIVE_UP = 2, 6  # cost of a different word past a chain's end, and where to stop
 
 _SEEDS = "seed long, n_words int, doc_id long, place int"
 _MATCHES = "seed long, doc_id long, place int, other_id long, other_place int, other_words int, edge boolean"
 _CHAINS = "doc_id long, start int, end int, other_id long, other_start int, other_end int"
+_SIDES = ("before", "after", "other_before", "other_after")  # codes of the words around a chain
 
 
 def _word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,12 +127,11 @@ def chains(places: list[int], others: list[int]) -> list[tuple[int, int]]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of every pair of documents that are long enough to lie in a reported passage; a
-    pair's matches stand together, by place."""
+    """Chains of every pair of documents; a pair's matches stand together, by place."""
     def close(group: list[np.ndarray]) -> list[tuple]:
         doc, place, other, other_place = (np.concatenate(c).tolist() for c in zip(*group, strict=True))
         return [(doc[0], place[i], place[j] + SEED_WORDS, other[0], other_place[i], other_place[j] + SEED_WORDS)
-                for i, j in chains(place, other_place) if place[j] + SEED_WORDS - place[i] >= LEAST_SPAN]
+                for i, j in chains(place, other_place)]
 
     held: list[list[np.ndarray]] = []
     for batch in batches:
@@ -189,6 +189,53 @@ def _extension(a: np.ndarray, b: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text as one byte per word, from 2 on."""
+    for batch in batches:
+        for part, text, offsets in text_chunks(batch):
+            words, first = _word_hashes(text, offsets)
+            codes = ((words >> np.uint64(32)) % np.uint64(254) + np.uint64(2)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([codes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)],
+                                                 pa.binary())], ["doc_id", "codes"])
+
+
+def _around(chain: DataFrame, codes: DataFrame, side: str, pad: str) -> DataFrame:
+    """``chain`` with the codes of the ``LEAST_WORDS`` words before and after it in one of its
+    documents, filled up with ``pad`` past the text's ends."""
+    start, end = F.col(f"{side}start"), F.col(f"{side}end")
+    fill, size = F.unhex(F.lit(pad)), F.lit(LEAST_WORDS)
+    before = F.substring("codes", F.greatest(start - size, F.lit(0)) + 1, F.least(start, size))
+    return (chain.join(codes.withColumnRenamed("doc_id", f"{side or 'doc_'}id"), f"{side or 'doc_'}id")
+            .withColumn(f"{side}before", F.lpad(before, size, fill))
+            .withColumn(f"{side}after", F.rpad(F.substring("codes", end + 1, size), size, fill)).drop("codes"))
+
+
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_extension`` for every row of two tables of codes, and whether it may go on past them."""
+    score = np.cumsum(np.where(a == b, 1, -MISMATCH), axis=1)
+    stopped = np.maximum.accumulate(np.maximum(score, 0), axis=1) - score > GIVE_UP
+    score = np.where(np.logical_or.accumulate(stopped, axis=1), 0, score)
+    return np.where(score.max(axis=1) > 0, score.argmax(axis=1) + 1, 0), ~stopped.any(axis=1)
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chains that can grow to ``LEAST_WORDS`` words.  Different words with equal codes only
+    lengthen an extension, so no passage is lost."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        before, after, other_before, other_after = (
+            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, LEAST_WORDS) for c in _SIDES)
+        start, end, other_start, other_end = (
+            batch.column(c).to_numpy() for c in ("start", "end", "other_start", "other_end"))
+        back, more_back = _reach(before[:, ::-1], other_before[:, ::-1])
+        on, more_on = _reach(after, other_after)
+        size = np.minimum(end - start, other_end - other_start) + back + on
+        yield (batch.select(["doc_id", "start", "end", "other_id", "other_start", "other_end"])
+               .filter(pa.array((size >= LEAST_WORDS) | more_back | more_on)))
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, text, offsets in text_chunks(batch):
@@ -235,7 +282,11 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
      .where("doc_id <> other_id").repartition("doc_id", "other_id")
      .sortWithinPartitions("doc_id", "other_id", "place", "other_place")
      .mapInArrow(_chain, _CHAINS).write.parquet(f"{root}/chains"))
-    found = spark.read.parquet(f"{root}/chains")
+    documents.mapInArrow(_codes, "doc_id long, codes binary").write.parquet(f"{root}/codes")
+    codes = spark.read.parquet(f"{root}/codes")
+    around = _around(_around(spark.read.parquet(f"{root}/chains"), codes, "", "00"), codes, "other_", "01")
+    around.mapInArrow(_promising, _CHAINS).write.parquet(f"{root}/promising")
+    found = spark.read.parquet(f"{root}/promising")
 
     ids = found.select("doc_id").union(found.select("other_id")).distinct()
     documents.join(ids, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{root}/texts")

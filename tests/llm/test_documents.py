@@ -190,6 +190,21 @@ def test_shared_passages_are_found(spark):
     assert {r.end - r.start for r in found if {r.doc_id, r.other_id} <= {1, 3, 6}} == {55}
 
 
+def test_edited_passages_with_few_common_seeds_are_found(spark):
+    texts = []
+    for i in range(60):  # every eleventh word is changed, so that few word sequences stay whole
+        passage = invented(i + 1000, 62, "ka lo mi ter sun bra vel dor pin wex zor qua")
+        changed = [f"edit{i}x{j}" if j % 11 == 10 else w for j, w in enumerate(passage)]
+        texts += [" ".join(invented(2 * i + k + 2000, 40) + part + invented(2 * i + k + 3000, 40))
+                  for k, part in enumerate((passage, changed))]
+    found = {(r.doc_id, r.other_id) for r in repeated_passages.repeated_passages(spark, table(spark, texts)).collect()}
+    seeds = {}
+    for r in table(spark, texts).select("doc_id", "text").mapInArrow(repeated_passages._seeds, repeated_passages._SEEDS).collect():
+        seeds.setdefault(r.doc_id, set()).add(r.seed)
+    meeting = {i for i in range(60) if seeds[2 * i] & seeds[2 * i + 1]}
+    assert len(meeting) > 30 and {min(pair) // 2 for pair in found} == meeting
+
+
 def test_mix_takes_near_targets(spark):
     texts = [" ".join(invented(i, 20 + i % 50)) for i in range(600)] + [None, ""]
     rows = source_mix.mix_sources(spark, table(spark, texts)).collect()
