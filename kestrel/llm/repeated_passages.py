@@ -3,9 +3,10 @@
 Every document gives seeds: hashes of six-word sequences, thinned so that any twenty words
 in a row keep one.  All documents with a seed are matched with one of them, the shortest, so
 that a passage found in very many documents gives one match each and not one for each pair.
-The matches of two documents are chained where they follow each other in both.  Short codes
-of the words around a chain tell whether it can grow to a passage; if so, it is aligned word
-by word.
+Runs of two and three seeds are matched in the same way: documents that share a passage meet
+by these even where each of its lines also stands in a shorter document.  The matches of two
+documents are chained where they follow each other in both.  Short codes of the words around
+a chain tell whether it can grow to a passage; if so, it is aligned word by word.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from kestrel.session import work_path
 
 SEED_WORDS = 6
 WINDOW = 15  # consecutive sequences of which the one with the least hash is a seed
+RUNS = 3  # seeds in the longest run that is matched; any fifty words in a row hold as many
 LEAST_WORDS = 50  # of a reported passage
 LEAST_ALIKE = 0.7  # share of the passage's words that the alignment matches
 GAP_COST = 0.08  # of a word skipped between two matches, in matched words
@@ -40,7 +42,7 @@ def _word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first place of every seed in each document."""
+    """The first place of every seed, and of every run of up to ``RUNS`` seeds, in each document."""
     reach = SEED_WORDS + WINDOW - 2
     for batch in batches:
         for part, text, offsets in text_chunks(batch):
@@ -53,15 +55,20 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = np.flatnonzero(owner[:len(owner) - reach] == owner[reach:])
             at = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)[windows] + windows
             at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at
-            order = np.lexsort((at, runs[at], owner[at]))
-            at = at[order]
-            fresh = np.append(True, (runs[at[1:]] != runs[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]])) if len(at) else at
-            at = at[fresh.astype(bool)]
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs[at].view(np.int64)), pa.array(sizes[owner[at]].astype(np.int32)),
-                 pa.array(ids[owner[at]]), pa.array((at - first[owner[at]]).astype(np.int32))],
-                ["seed", "n_words", "doc_id", "place"])
+            for length in range(1, min(RUNS, len(at)) + 1):
+                seeds = runs[at] if length == 1 else window_hashes(runs[at], length)
+                whole = owner[at[:len(seeds)]] == owner[at[length - 1:]]
+                seeds, places = seeds[whole], at[:len(seeds)][whole]
+                order = np.lexsort((places, seeds, owner[places]))
+                seeds, places = seeds[order], places[order]
+                of = owner[places]
+                fresh = np.ones(len(seeds), bool)
+                fresh[1:] = (seeds[1:] != seeds[:-1]) | (of[1:] != of[:-1])
+                seeds, places, of = seeds[fresh], places[fresh], of[fresh]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seeds.view(np.int64)), pa.array(sizes[of].astype(np.int32)), pa.array(ids[of]),
+                     pa.array((places - first[of]).astype(np.int32))], ["seed", "n_words", "doc_id", "place"])
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +102,8 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chains(places: list[int], others: list[int]) -> list[tuple[int, int]]:
-    """Chains of matches (place in one document, place in the other; by the first) as their
-    first and last match.  A match continues the best chain that ends before it in both
+    """Chains of matches (place in one document, place in the other; by the first, and from the
+    last of the second where that is equal) as their first and last match.  A match continues the best chain that ends before it in both
     documents, where that outweighs the words skipped between; a Fenwick tree over the
     second document's places gives the best one."""
     rank = {p: i + 1 for i, p in enumerate(sorted(set(others)))}
@@ -127,9 +134,12 @@ def chains(places: list[int], others: list[int]) -> list[tuple[int, int]]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of every pair of documents; a pair's matches stand together, by place."""
+    """Chains of every pair of documents; a pair's matches stand together, by place, and equal
+    ones count once."""
     def close(group: list[np.ndarray]) -> list[tuple]:
-        doc, place, other, other_place = (np.concatenate(c).tolist() for c in zip(*group, strict=True))
+        columns = [np.concatenate(c) for c in zip(*group, strict=True)]
+        fresh = np.append(True, (columns[1][1:] != columns[1][:-1]) | (columns[3][1:] != columns[3][:-1]))
+        doc, place, other, other_place = (c[fresh].tolist() for c in columns)
         return [(doc[0], place[i], place[j] + SEED_WORDS, other[0], other_place[i], other_place[j] + SEED_WORDS)
                 for i, j in chains(place, other_place)]
 
@@ -280,7 +290,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
      .select("doc_id", "place", F.coalesce("first.other_id", "other_id").alias("other_id"),
              F.coalesce("first.other_place", "other_place").alias("other_place"))
      .where("doc_id <> other_id").repartition("doc_id", "other_id")
-     .sortWithinPartitions("doc_id", "other_id", "place", "other_place")
+     .sortWithinPartitions("doc_id", "other_id", "place", F.desc("other_place"))
      .mapInArrow(_chain, _CHAINS).write.parquet(f"{root}/chains"))
     documents.mapInArrow(_codes, "doc_id long, codes binary").write.parquet(f"{root}/codes")
     codes = spark.read.parquet(f"{root}/codes")

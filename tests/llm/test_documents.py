@@ -205,6 +205,18 @@ def test_edited_passages_with_few_common_seeds_are_found(spark):
     assert len(meeting) > 30 and {min(pair) // 2 for pair in found} == meeting
 
 
+def test_passages_of_lines_that_stand_alone_elsewhere_are_found(spark):
+    texts, pairs = [], set()
+    for i in range(20):
+        lines = [" ".join(invented(4 * i + k + 5000, 30)) for k in range(2)]
+        texts += lines  # shorter than the two documents that share the whole passage
+        pairs.add((len(texts), len(texts) + 1))
+        texts += [" ".join(invented(2 * i + k + 6000, 40) + lines) for k in range(2)]
+    found = repeated_passages.repeated_passages(spark, table(spark, texts)).collect()
+    assert {tuple(sorted((r.doc_id, r.other_id))) for r in found} == pairs
+    assert all(r.end - r.start == r.matched == 60 for r in found)
+
+
 def test_mix_takes_near_targets(spark):
     texts = [" ".join(invented(i, 20 + i % 50)) for i in range(600)] + [None, ""]
     rows = source_mix.mix_sources(spark, table(spark, texts)).collect()
