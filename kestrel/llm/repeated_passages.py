@@ -42,7 +42,7 @@ def _word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first place of every seed, and of every run of up to ``RUNS`` seeds, in each document."""
+    """Every place of every seed, and of every run of up to ``RUNS`` seeds, in each document."""
     reach = SEED_WORDS + WINDOW - 2
     for batch in batches:
         for part, text, offsets in text_chunks(batch):
@@ -55,24 +55,24 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = np.flatnonzero(owner[:len(owner) - reach] == owner[reach:])
             at = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)[windows] + windows
             at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at
+            # words that repeat without pause tie in every window: keep one place in ``WINDOW``
+            of, cell = owner[at], (at - first[owner[at]]) // WINDOW
+            tied = (runs[at[1:]] == runs[at[:-1]]) & (of[1:] == of[:-1]) & (cell[1:] == cell[:-1])
+            at = at[np.append(True, ~tied)] if len(at) else at
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             for length in range(1, min(RUNS, len(at)) + 1):
                 seeds = runs[at] if length == 1 else window_hashes(runs[at], length)
                 whole = owner[at[:len(seeds)]] == owner[at[length - 1:]]
                 seeds, places = seeds[whole], at[:len(seeds)][whole]
-                order = np.lexsort((places, seeds, owner[places]))
-                seeds, places = seeds[order], places[order]
                 of = owner[places]
-                fresh = np.ones(len(seeds), bool)
-                fresh[1:] = (seeds[1:] != seeds[:-1]) | (of[1:] != of[:-1])
-                seeds, places, of = seeds[fresh], places[fresh], of[fresh]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seeds.view(np.int64)), pa.array(sizes[of].astype(np.int32)), pa.array(ids[of]),
                      pa.array((places - first[of]).astype(np.int32))], ["seed", "n_words", "doc_id", "place"])
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match the rows of each seed, which stand together, with the first of them.  A seed
+    """Match the rows of each seed, which stand together, with the first of them, also where
+    both are of one document.  A seed
     may reach into other partitions: the first rows of a partition's first and last seed
     are passed on as edges, by which the parts are joined later."""
     names = ["seed", "doc_id", "place", "other_id", "other_place", "other_words", "edge"]
@@ -92,7 +92,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fixed = head or (0, 0, 0, 0)
         other = [np.where(at < 0, np.array(old, new.dtype), new[at])
                  for old, new in zip(fixed[1:], (doc, place, words), strict=True)]
-        keep = ~begin & (other[0] != doc)
+        keep = ~begin & ((other[0] != doc) | (other[1] != place))
         yield rows(seed[keep], doc[keep], place[keep], other[0][keep], other[1][keep], other[2][keep],
                    np.zeros(keep.sum(), bool))
         head = (seed[-1], other[0][-1], other[1][-1], other[2][-1])
@@ -274,7 +274,8 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     exclusive, and ``matched`` is the number of words that both have in order.
 
     Each passage is reported against one other document that holds it, so the rows grow
-    with the repeated text and not with the pairs.  A-Z count as lower case.  Rows without
+    with the repeated text and not with the pairs.  Of a passage that stands in a document
+    more than once, every copy is reported.  A-Z count as lower case.  Rows without
     a text or doc_id, and of repeated ids all but one, are left out."""
     root = work_path(spark, "repeated_passages")
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -286,10 +287,15 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     # seeds that reach over partitions: at most two for each partition
     whole = (matches.where("edge").groupBy("seed")
              .agg(F.min(F.struct("other_words", "other_id", "other_place")).alias("first")))
-    (matches.join(whole, "seed", "left")
-     .select("doc_id", "place", F.coalesce("first.other_id", "other_id").alias("other_id"),
-             F.coalesce("first.other_place", "other_place").alias("other_place"))
-     .where("doc_id <> other_id").repartition("doc_id", "other_id")
+    met = (matches.join(whole, "seed", "left")
+           .select("seed", "doc_id", "place", F.coalesce("first.other_id", "other_id").alias("other_id"),
+                   F.coalesce("first.other_place", "other_place").alias("other_place")))
+    shared = met.where("doc_id <> other_id")
+    # further places in the document that the others are matched with: match them with one of those
+    second = shared.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("second"))
+    further = (met.where("doc_id = other_id and place <> other_place").join(second, "seed")
+               .select("doc_id", "place", "second.doc_id", "second.place").toDF("doc_id", "place", "other_id", "other_place"))
+    (shared.drop("seed").union(further).repartition("doc_id", "other_id")
      .sortWithinPartitions("doc_id", "other_id", "place", F.desc("other_place"))
      .mapInArrow(_chain, _CHAINS).write.parquet(f"{root}/chains"))
     documents.mapInArrow(_codes, "doc_id long, codes binary").write.parquet(f"{root}/codes")

@@ -217,6 +217,17 @@ def test_passages_of_lines_that_stand_alone_elsewhere_are_found(spark):
     assert all(r.end - r.start == r.matched == 60 for r in found)
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found(spark):
+    shared = invented(7000, 60)
+    own = [invented(i + 7001, 40) for i in range(6)]
+    twice = own[0] + shared + own[1] + shared + own[2]
+    for once in (own[3] + shared + own[4], own[3] + shared + own[4] * 6):  # a shorter and a longer document
+        texts = [" ".join(twice), " ".join(once)]
+        found = repeated_passages.repeated_passages(spark, table(spark, texts)).collect()
+        places = {(r.doc_id, r.start, r.end) for r in found} | {(r.other_id, r.other_start, r.other_end) for r in found}
+        assert places == {(0, 40, 100), (0, 140, 200), (1, 40, 100)}
+
+
 def test_mix_takes_near_targets(spark):
     texts = [" ".join(invented(i, 20 + i % 50)) for i in range(600)] + [None, ""]
     rows = source_mix.mix_sources(spark, table(spark, texts)).collect()
