@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.arrays import mix, shingle_sets, text_chunks
@@ -26,6 +26,7 @@ from kestrel.session import work_path
 TREES = 16
 LEVELS = 7  # read of each strip of eight
 SIZE = 128
+CUTS = SIZE // TREES  # ways to cut a signature into strips
 SHARE = 75  # least intersection in percent of the union
 MOST_UNLIKE = 48  # of 128 two-bit marks; documents at the limit differ in 24, give or take 4.4
 
@@ -65,32 +66,33 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "digest", "levels", "marks"])
 
 
-def _entries(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
-    """One sortable entry per document and tree; each ``turn`` cuts other strips."""
+def _entries(batches: Iterator[pa.RecordBatch], cuts: int) -> Iterator[pa.RecordBatch]:
+    """One sortable entry per document and tree, for each of so many ``cuts`` into strips."""
     for batch in batches:
         n = len(batch)
         if not n:
             continue
         levels = np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint16).reshape(n, SIZE)
-        out = np.zeros((n, TREES, _ENTRY), np.uint64)
-        keys = out.view(np.uint16)
-        keys[:, :, 0] = np.arange(TREES)
-        keys[:, :, 1:1 + LEVELS] = np.roll(levels, 3 * turn, axis=1).reshape(n, TREES, -1)[:, :, :LEVELS]
-        for place, name in ((2, "group"), (3, "doc_id")):
-            out[:, :, place] = batch.column(name).to_numpy().astype(np.int64).view(np.uint64)[:, None]
         marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint64)
-        out[:, :, 4:] = marks.reshape(n, 1, 4)
-        entries = pa.Array.from_buffers(pa.binary(8 * _ENTRY), n * TREES, [None, pa.py_buffer(out.tobytes())])
-        yield pa.RecordBatch.from_arrays([entries.cast(pa.binary())], ["entry"])
+        for cut in range(cuts):
+            out = np.zeros((n, TREES, _ENTRY), np.uint64)
+            keys = out.view(np.uint16)
+            keys[:, :, 0] = np.arange(TREES) + cut * TREES
+            keys[:, :, 1:1 + LEVELS] = np.roll(levels, cut, axis=1).reshape(n, TREES, -1)[:, :, :LEVELS]
+            for place, name in ((2, "group"), (3, "doc_id")):
+                out[:, :, place] = batch.column(name).to_numpy().astype(np.int64).view(np.uint64)[:, None]
+            out[:, :, 4:] = marks.reshape(n, 1, 4)
+            entries = pa.Array.from_buffers(pa.binary(8 * _ENTRY), n * TREES, [None, pa.py_buffer(out.tobytes())])
+            yield pa.RecordBatch.from_arrays([entries.cast(pa.binary())], ["entry"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, again: bool) -> Iterator[pa.RecordBatch]:
-    held = np.zeros((0, _ENTRY), np.uint64)
+    held, step = np.zeros((0, _ENTRY), np.uint64), (1 << 19) // reach
     for batch in batches:
         fresh = np.frombuffer(b"".join(batch.column("entry").to_pylist()), np.uint64)
         rows = np.concatenate([held, fresh.reshape(-1, _ENTRY)])
-        for at in range(0, len(rows) - reach, 1 << 16):
-            yield _pairs(rows[at:min(at + (1 << 16), len(rows) - reach)], rows[at:], reach, again)
+        for at in range(0, len(rows) - reach, step):
+            yield _pairs(rows[at:min(at + step, len(rows) - reach)], rows[at:], reach, again)
         held = rows[-reach:]
     yield _pairs(held, held, reach, again)
 
@@ -99,7 +101,7 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.R
     """Likely links from ``heads`` to their next ``reach`` followers of other groups.
     Where even the last follower shares the shortest prefix, the region is dense: the head
     is paired with the most similar follower alone, and with itself as a mark for a later
-    search.  When searching ``again``, every head takes its four most similar followers."""
+    search.  When searching ``again``, every head takes all of its likely followers."""
     n = len(heads)
     unlike = np.full((n, reach), 255, np.uint8)
     dense = np.zeros(n, bool)
@@ -113,9 +115,7 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.R
         differ = (differ | (differ >> np.uint64(1))) & _ODD_BITS
         unlike[near, gap - 1] = np.bitwise_count(differ).sum(axis=1)
     keep = unlike <= MOST_UNLIKE
-    if again:
-        keep &= unlike <= np.partition(unlike, 3, axis=1)[:, 3:4]
-    elif n:
+    if n and not again:
         keep &= (np.arange(reach) == unlike.argmin(axis=1)[:, None]) | ~dense[:, None]
     head, gap = np.nonzero(keep)
     a, b = heads[head, 3].view(np.int64), rows[head + gap + 1, 3].view(np.int64)
@@ -126,13 +126,13 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.R
         ["a", "b", "unlike"])
 
 
-def _search(signed: DataFrame, turn: int, reach: int) -> DataFrame:
+def _search(signed: DataFrame, cuts: int, reach: int) -> DataFrame:
     """Likely links (a, b, unlike) between documents of different groups, from ``signed``
     (doc_id, group, levels, marks); a = b marks a document in a dense region."""
     return (signed.select("doc_id", "group", "levels", "marks")
-            .mapInArrow(lambda batches: _entries(batches, turn), "entry binary")
+            .mapInArrow(lambda batches: _entries(batches, cuts), "entry binary")
             .repartitionByRange("entry").sortWithinPartitions("entry")
-            .mapInArrow(lambda batches: _neighbours(batches, reach, turn > 0), _PAIRS)
+            .mapInArrow(lambda batches: _neighbours(batches, reach, cuts > 1), _PAIRS)
             .groupBy("a", "b").agg(F.min("unlike").alias("unlike")))
 
 
@@ -165,17 +165,17 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     left = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
     right = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
     return (pairs.join(left, "a", "left").join(right, "b", "left")
-            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
+            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select(*pairs.columns))
 
 
 def _joined(spark: SparkSession, groups: DataFrame, pairs: DataFrame, texts: DataFrame, path: str
-            ) -> tuple[DataFrame, bool]:
-    """The components after confirming the pairs, and whether any was confirmed."""
+            ) -> DataFrame:
+    """The components after confirming the pairs."""
     links = _stored(_confirmed(pairs, texts), path)
     if links.isEmpty():
-        return groups, False
+        return groups
     stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(spark, stars.union(links)), True
+    return connected_components(spark, stars.union(links))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("doc_id", "levels", "marks")).alias("first"))
                .select("digest", "first.*"))
     classes = _stored(classes, f"{root}/classes")
-    candidates = _stored(_search(classes.withColumn("group", F.col("doc_id")), 0, 8), f"{root}/candidates")
+    candidates = _stored(_search(classes.withColumn("group", F.col("doc_id")), 1, 8), f"{root}/candidates")
 
     # the texts of all candidates, each once; one plan at every size, as the ids have no bound
     ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
@@ -209,22 +209,26 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     best = pairs.groupBy("b").agg(F.min(F.struct("unlike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
     groups = connected_components(spark, _stored(_confirmed(best, texts), f"{root}/links"))
     others = _between_groups(pairs.join(best, ["a", "b"], "left_anti"), groups)
-    groups = _joined(spark, groups, others, texts, f"{root}/more_links")[0]
+    groups = _joined(spark, groups, others, texts, f"{root}/more_links")
 
-    # dense regions hid some followers: search them again in other orders and further,
-    # past the documents of the same component, until that links nothing new; a pair that
-    # was compared before is not compared again
+    # dense regions hid some followers: search them again by all cuts and further, past the
+    # documents of the same component, and compare every likely pair that was not compared
+    # before.  Each round takes the most similar ones of each document, and what these join
+    # needs no comparison any more
     dense = _stored(classes.join(candidates.where("a = b").select(F.col("a").alias("doc_id")), "doc_id"),
                     f"{root}/dense")
-    turn, found, compared = 0, not dense.isEmpty(), pairs.select("a", "b")
-    while found:
-        turn += 1
+    if not dense.isEmpty():
         grouped = (dense.join(groups, F.col("doc_id") == F.col("node"), "left")
                    .withColumn("group", F.coalesce("component", "doc_id")))
-        pairs = _stored(_search(grouped, turn, 256).where("a < b").select("a", "b")
-                        .join(compared, ["a", "b"], "left_anti"), f"{root}/dense_pairs_{turn}")
-        compared = compared.union(pairs)
-        groups, found = _joined(spark, groups, pairs, texts, f"{root}/dense_links_{turn}")
+        left = _stored(_search(grouped, CUTS, 256).where("a < b").join(pairs.select("a", "b"), ["a", "b"], "left_anti"),
+                       f"{root}/dense_pairs")
+        turn, nearest = 0, Window.partitionBy("a").orderBy("unlike", "b")
+        while not left.isEmpty():
+            turn += 1
+            ranked = _stored(left.withColumn("rank", F.row_number().over(nearest)), f"{root}/dense_ranked_{turn}")
+            groups = _joined(spark, groups, ranked.where(F.col("rank") <= 4 ** turn), texts, f"{root}/dense_links_{turn}")
+            left = _stored(_between_groups(ranked.where(F.col("rank") > 4 ** turn).drop("rank"), groups),
+                           f"{root}/dense_left_{turn}")
 
     of_class = (classes.select("digest", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
                 .select("digest", F.coalesce("component", "doc_id").alias("of_class")))
