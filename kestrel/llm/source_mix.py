@@ -4,7 +4,8 @@ The mix is a row of slots of equal word counts.  Slot i takes the fractional par
 the golden ratio and looks it up among the sources' cumulative shares, so that every source
 appears evenly spaced in any stretch of the mix.  The n-th slot of a source takes the n-th
 block of its words, in an order of documents shuffled by hash; a source that is taken more
-than once starts over.
+than once starts over.  A source with a target of few slots could fall between the points of
+the schedule: it gives exactly its target, in blocks at even distances.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ WEIGHTS = (5, 2, 1)  # by order of the source's name, repeating
 MOST_REPEATS = 3
 SLOTS = 100_000  # at least, but for blocks of under one word
 MOST_SLOT_WORDS = 1_000_000
+FEW_SLOTS = 100  # sources with a smaller target are placed apart from the schedule
 GOLDEN = 0.6180339887498949
 RUN_ROWS = 20_000  # rows that one running sum holds together
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -95,6 +97,13 @@ def mix_sources(spark: SparkSession, documents: DataFrame) -> DataFrame:
                 .select(F.col("id").alias("slot"), chosen.alias("key"), F.lit(1).alias("one")))
     schedule = (running_totals(schedule, "one", F.col("slot") / max(1, slots), ["slot"], slots)
                 .select("key", "slot", F.col("place").alias("block")))
+    few = F.col("target") < FEW_SLOTS * block
+    small = targets.where(few & (F.col("target") > 0)).withColumn("blocks", F.ceil(F.col("target") / block))
+    shift = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
+    placed = (small.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("key", F.least(F.floor((F.col("block") + shift) / F.col("blocks") * slots), F.lit(slots - 1))
+                      .alias("slot"), "block"))
+    schedule = schedule.join(small.select("key"), "key", "left_anti").unionByName(placed)
 
     # each source's words in shuffled order, up to three times over, cut into blocks
     shuffled = F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) / float(1 << 53)
@@ -104,11 +113,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame) -> DataFrame:
               .withColumn("start", start).withColumn("end", start + F.col("size"))
               .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(
                   F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block))))))
-    within = F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
+    upto = F.least("end", (F.col("block") + 1) * block, F.when(few, F.ceil("target")))  # least() skips nulls
+    within = F.greatest(upto - F.greatest("start", F.col("block") * block), F.lit(0))
     return (pieces.join(schedule, ["key", "block"], "left")
             .groupBy("key", "place", "doc_id", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), within)), F.lit(0)).cast("long").alias("taken"),
-                 F.min("slot").alias("first_slot"))
+                 F.min(F.when(within > 0, F.col("slot"))).alias("first_slot"))
             .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
 
 
