@@ -107,7 +107,7 @@ class ItemSearch:
                 item = self.items[n][1]
                 edits = allowed_edits(len(item))
                 start = last - size + 1 - offset
-                if start <= seen.get(n, -1) or best.get(n, (1,))[0] == 0:
+                if start <= seen.get(n, -len(item)) or best.get(n, (1,))[0] == 0:
                     continue
                 if text.startswith(item, max(start, 0)) and start >= 0:
                     best[n] = 0, start + len(item)
