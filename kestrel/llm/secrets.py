@@ -91,7 +91,7 @@ def random_spans(string: str) -> Iterator[tuple[int, int]]:
 
 def secret_spans(text: str, data: bytes | None = None) -> list[tuple[int, int, str]]:
     """All (start, end, kind) of a text by start, then by kind as in ``KINDS``; positions
-    count characters.  An entropy span inside a pattern's span is not repeated."""
+    count characters.  Of an entropy span, the parts outside all patterns' spans are reported."""
     found = pattern_spans(text, text.lower(), text.encode() if data is None else data)
     covered = sorted(found)
     for m in CANDIDATE.finditer(text):
@@ -100,8 +100,10 @@ def secret_spans(text: str, data: bytes | None = None) -> list[tuple[int, int, s
             continue
         for start, end in random_spans(string):
             start, end = start + m.start(), end + m.start()
-            if not any(s < end and start < e for s, e, _ in covered):
-                found.append((start, end, "entropy"))
+            for s, e, _ in [*covered, (end, end, "")]:
+                if start < min(s, end) and any(map(str.isalnum, text[start:min(s, end)])):
+                    found.append((start, min(s, end), "entropy"))
+                start = max(start, e)
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
