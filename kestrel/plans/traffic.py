@@ -118,20 +118,29 @@ def monitor_speed_windows(passes: DataFrame, size_ms: int, slide_ms: int,
     windows = sliding_aggregate(staged, "action_time", size_ms, slide_ms, ["monitor_id"],
                                 [Agg("car_count", "count"), Agg("_micro_sum", "sum", F.col("_micro"))],
                                 cutoff_col=cutoff)
+    return with_mean_speed(windows)
+
+
+def with_mean_speed(windows: DataFrame) -> DataFrame:
+    """Windows with ``car_count`` passes and their summed speed in millionths, as a mean."""
     return windows.withColumn("avg_speed", half_up_mean_2dp("_micro_sum", "car_count")).select(
         "window_start", "window_end", "monitor_id", "avg_speed", "car_count")
 
 
-def rank_congested_monitors(passes: DataFrame, n: int = 3, size_ms: int = 300_000,
-                            slide_ms: int = 60_000, delay_ms: int = 5_000) -> DataFrame:
-    """Per sliding window, the ``n`` monitors with most passes, with their mean speed."""
-    windows = monitor_speed_windows(passes, size_ms, slide_ms, delay_ms)
+def busiest_monitors(windows: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` monitors with most passes of each window, ranked."""
     rank = F.row_number().over(Window.partitionBy("window_start")
                                .orderBy(F.desc("car_count"), "monitor_id"))
     return (windows.withColumn("rnk", rank).where(F.col("rnk") <= n)
             .select("window_start", "window_end", "monitor_id", "car_count", "avg_speed", "rnk"))
 
 
+def rank_congested_monitors(passes: DataFrame, n: int = 3, size_ms: int = 300_000,
+                            slide_ms: int = 60_000, delay_ms: int = 5_000) -> DataFrame:
+    """Per sliding window, the ``n`` monitors with most passes, with their mean speed."""
+    return busiest_monitors(monitor_speed_windows(passes, size_ms, slide_ms, delay_ms), n)
+
+
 def top_congested_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congestion report: every 5-minute window sliding by a minute, its three
     busiest monitors, with late passes (5 s watermark) left out."""
@@ -744,9 +753,13 @@ FROM n GROUP BY window_no HAVING count(*) = 5
 def watermarked_pass_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s tumbling counts per monitor; a pass behind the 3 s bounded-disorder watermark
     for its window is dropped."""
-    staged = with_arrival_cutoff(load_valid_passes(spark, data_dir), 3_000)
-    return sliding_aggregate(staged, "action_time", 10_000, 10_000, ["monitor_id"],
-                             [Agg("pass_count", "count")], cutoff_col="cutoff")
+    return watermarked_counts(load_valid_passes(spark, data_dir))
+
+
+def watermarked_counts(passes: DataFrame, size_ms: int = 10_000, delay_ms: int = 3_000) -> DataFrame:
+    """Passes per monitor and tumbling window, without those that came after it had closed."""
+    return sliding_aggregate(with_arrival_cutoff(passes, delay_ms), "action_time", size_ms, size_ms,
+                             ["monitor_id"], [Agg("pass_count", "count")], cutoff_col="cutoff")
 
 
 WATERMARKED_PASS_COUNT_SQL = f"""

@@ -38,7 +38,17 @@ ACCESS_LOG = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+DISPATCHES = T.StructType([
+    T.StructField("dispatch_id", T.LongType()),
+    T.StructField("car", T.StringType()),
+    T.StructField("monitor_id", T.StringType()),
+    T.StructField("dispatched_at", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 SCHEMAS = {
+    "dispatches": DISPATCHES,
+    "till_receipts": ACCESS_LOG,  # raw lines with the same fields
     "road_passes": ROAD_PASSES,
     "monitor_info": MONITOR_INFO,
     "user_action": USER_ACTION,

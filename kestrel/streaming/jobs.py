@@ -18,6 +18,8 @@ from kestrel.functions.columns import utc_day
 from kestrel.plans.traffic import DAY_MS, HOUR_MS, latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
 from kestrel.sources.tables import read_stream, read_table
+from kestrel.streaming.arrivals import ArrivalWindows
+from kestrel.streaming.windows import Agg
 
 MAX_FILE_BYTES = 256 * 1024 * 1024
 # generous bytes per pass row, so that a file of this many rows stays under 256 MiB
@@ -169,22 +171,43 @@ def microbatch_word_count(spark: SparkSession, data_dir: str,
     return spark.read.parquet(out + "/data").select("batch_id", "word", "cnt")
 
 
-def microbatch_field_total(spark: SparkSession, data_dir: str,
-                           every: str = "5 seconds") -> DataFrame:
-    """Per micro-batch, the number of six-field comma-separated lines and the sum of their
-    sixth field (trailing empty fields do not count as fields)."""
-    out = work_path(spark, "microbatch_field_total")
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        fields = F.split(F.regexp_replace("line", ",+$", ""), ",", -1)
-        six = batch.where(F.trim("line") != "").select(fields.alias("f")).where(F.size("f") == 6)
-        return six.agg(F.count(F.lit(1)).alias("lines"),
-                       F.sum(F.element_at("f", 6).try_cast("double")).alias("total"))
 
-    writer = read_stream(spark, data_dir, "access_log").writeStream.foreachBatch(
-        per_batch_writer(out + "/data", build))
-    run_stream(writer, out + "/_checkpoint", available_now=False, processing_time=every)
-    return spark.read.parquet(out + "/data").select("batch_id", "lines", "total")
+def field_totals(folder: str, every_ms: int = 5_000) -> ArrivalWindows:
+    """Per batch of ``every_ms`` by receive time, the number of lines with an amount and the sum
+    of the amounts.  Which trigger delivers a line doesn't matter: a batch is finished once,
+    by the first line received after it."""
+    return ArrivalWindows(
+        folder, every_ms, every_ms, 1, [], [Agg("line_count", "count"), Agg("total", "sum", F.col("amount"))],
+        lambda batches: batches.select(F.timestamp_millis("window_start").alias("batch_start"), "line_count", "total"),
+        time="received_ms", drop_late=False)
+
+
+def line_amounts(lines: DataFrame) -> DataFrame:
+    """(seq, received_ms, amount) of the lines with exactly six comma-separated fields, empty
+    ones at the end not counted, whose sixth is a number."""
+    fields = F.split(F.regexp_replace("line", r",+\z", ""), ",", -1)
+    sixth = F.trim(F.get(fields, 5))
+    return lines.where((F.size(fields) == 6) & sixth.rlike(NUMBER)).select(
+        "seq", F.unix_millis("received_at").alias("received_ms"), sixth.cast("double").alias("amount"))
+
+
+def microbatch_field_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts on the till lines, summed per five-second batch of the receipt stream."""
+    batches = field_totals(work_path(spark, "receipt_totals"))
+    lines = line_amounts(read_stream(spark, data_dir, "till_receipts"))
+    run_stream(lines.writeStream.foreachBatch(batches.update), batches.folder + "/_checkpoint")
+    return batches.results(spark)
+
+
+MICROBATCH_FIELD_TOTAL_SQL = """
+WITH f AS (SELECT received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM till_receipts),
+a AS (SELECT received_at, trim(f[6], ' ') AS amount FROM f WHERE len(f) = 6)
+SELECT CAST(to_timestamp(floor(epoch(received_at) / 5) * 5) AS TIMESTAMP) AS batch_start,
+       count(*) AS line_count, sum(CAST(amount AS DOUBLE)) AS total
+FROM a WHERE regexp_full_match(amount, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') GROUP BY 1
+"""
 
 
 # ---------------------------------------------------------------------------

@@ -41,15 +41,11 @@ def pane_start(time_col: Column, slide_ms: int) -> Column:
     return time_col - F.pmod(time_col, F.lit(slide_ms))
 
 
-def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
-                      keys: list[str], aggs: list[Agg], cutoff_col: str | None = None,
-                      chunk_windows: int = 48) -> DataFrame:
-    """Aggregate per (window, keys) for epoch-aligned, half-open sliding windows.
-
-    Output: ``window_start``, ``window_end``, the keys and one column per ``Agg``.
-    Tumbling windows are the case ``size_ms == slide_ms``.  With keys, a key's windows
-    are built in time chunks of ``chunk_windows`` window lengths, one task per chunk.
-    """
+def partial_panes(df: DataFrame, time_col: str, size_ms: int, slide_ms: int, keys: list[str],
+                  aggs: list[Agg], cutoff_col: str | None = None) -> DataFrame:
+    """Rows aggregated per slide-sized pane: the keys, ``_pane`` (its start), ``_skip`` (how
+    many of the first windows that hold the pane were closed on arrival) and one partial
+    value per ``Agg``."""
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     panes_per_window = size_ms // slide_ms
@@ -66,8 +62,14 @@ def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
         skip = F.when(F.col(cutoff_col).isNull() | (gap <= 0), F.lit(0)).otherwise(
             F.least(F.lit(panes_per_window), F.ceil(gap / F.lit(slide_ms)).cast("int")))
         staged = staged.withColumn("_skip", skip.cast("int"))
-    panes = (staged.where(F.col("_skip") < panes_per_window)
-             .groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
+    return (staged.where(F.col("_skip") < panes_per_window)
+            .groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
+
+
+def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str], aggs: list[Agg],
+                chunk_windows: int = 48) -> DataFrame:
+    """The windows that hold the panes, as ``sliding_aggregate`` returns them."""
+    panes_per_window = size_ms // slide_ms
     groups = ["window_start", *keys]
     if panes_per_window == 1:
         windows = panes.withColumn("window_start", F.col("_pane"))
@@ -99,6 +101,19 @@ def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
             .select("window_start", "window_end", *keys, *[a.name for a in aggs]))
 
 
+def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
+                      keys: list[str], aggs: list[Agg], cutoff_col: str | None = None,
+                      chunk_windows: int = 48) -> DataFrame:
+    """Aggregate per (window, keys) for epoch-aligned, half-open sliding windows.
+
+    Output: ``window_start``, ``window_end``, the keys and one column per ``Agg``.
+    Tumbling windows are the case ``size_ms == slide_ms``.  With keys, a key's windows
+    are built in time chunks of ``chunk_windows`` window lengths, one task per chunk.
+    """
+    panes = partial_panes(df, time_col, size_ms, slide_ms, keys, aggs, cutoff_col)
+    return merge_panes(panes, size_ms, slide_ms, keys, aggs, chunk_windows)
+
+
 def half_up_mean_2dp(micro_sum: str, n: str) -> Column:
     """Mean of non-negative values given as a sum of micro-units (column ``micro_sum``)
     over ``n`` rows, rounded half up to 2 places in exact integer arithmetic."""
