@@ -1033,52 +1033,3 @@ SELECT p.seq, p.car, p.monitor_id, p.speed,
        CAST(coalesce(CASE WHEN m.speed_limit > 0 THEN m.speed_limit END, 60) AS INTEGER) AS speed_limit
 FROM passes p LEFT JOIN monitor_info m ON p.monitor_id = m.monitor_id
 """
-
-
-# ---------------------------------------------------------------------------
-# violations and police dispatches
-
-def reconcile(violations: DataFrame, dispatches: DataFrame, within_ms: int = 300_000) -> DataFrame:
-    """Match violations (seq, car, action_time) to dispatches (dispatch_id, car,
-    dispatched_at) of the same car with action_time <= dispatched_at < action_time +
-    within_ms.  Outcomes: ``handled`` (the earliest matching dispatch), ``not_handled``,
-    and ``dispatch_without_violation``.
-
-    An interval join without a cross product: both sides are keyed by car and a
-    ``within``-sized time bucket, each dispatch also under the previous bucket, so every
-    matching pair meets under exactly one equi-join key."""
-    v = violations.select(F.col("seq").alias("violation_seq"), "car",
-                          F.col("action_time").alias("violation_time"))
-    d = dispatches.select("dispatch_id", "car", "dispatched_at")
-    v_keyed = v.withColumn("_b", F.floor(F.col("violation_time") / within_ms))
-    d_keyed = d.withColumn("_b", F.explode(F.array(
-        F.floor(F.col("dispatched_at") / within_ms), F.floor(F.col("dispatched_at") / within_ms) - 1)))
-    pairs = (v_keyed.join(d_keyed, ["car", "_b"])
-             .where((F.col("dispatched_at") >= F.col("violation_time"))
-                    & (F.col("dispatched_at") < F.col("violation_time") + within_ms)))
-    first = pairs.groupBy("violation_seq").agg(
-        F.min(F.struct("dispatched_at", "dispatch_id")).alias("_d"))
-    judged = v.join(first, "violation_seq", "left").select(
-        F.when(F.col("_d").isNotNull(), F.lit("handled")).otherwise(F.lit("not_handled"))
-        .alias("outcome"), "car", "violation_seq", "violation_time",
-        F.col("_d.dispatch_id").alias("dispatch_id"), F.col("_d.dispatched_at").alias("dispatched_at"))
-    orphans = d.join(pairs.select("dispatch_id").distinct(), "dispatch_id", "left_anti").select(
-        F.lit("dispatch_without_violation").alias("outcome"), "car",
-        F.lit(None).cast("long").alias("violation_seq"), F.lit(None).cast("long").alias("violation_time"),
-        "dispatch_id", "dispatched_at")
-    return judged.unionByName(orphans)
-
-
-RECONCILE_CTES = """
-pairs AS (SELECT v.seq AS violation_seq, d.dispatch_id, d.dispatched_at
-          FROM violations v JOIN dispatches d ON v.car = d.car
-           AND d.dispatched_at >= v.action_time AND d.dispatched_at < v.action_time + 300000),
-first AS (SELECT violation_seq, arg_min(dispatch_id, (dispatched_at, dispatch_id)) AS dispatch_id,
-                 min(dispatched_at) AS dispatched_at FROM pairs GROUP BY violation_seq)
-SELECT CASE WHEN f.violation_seq IS NOT NULL THEN 'handled' ELSE 'not_handled' END AS outcome,
-       v.car, v.seq AS violation_seq, v.action_time AS violation_time, f.dispatch_id, f.dispatched_at
-FROM violations v LEFT JOIN first f ON v.seq = f.violation_seq
-UNION ALL
-SELECT 'dispatch_without_violation', d.car, NULL, NULL, d.dispatch_id, d.dispatched_at
-FROM dispatches d WHERE d.dispatch_id NOT IN (SELECT dispatch_id FROM pairs)
-"""
