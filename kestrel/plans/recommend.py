@@ -555,12 +555,11 @@ def _nominal(col: str, size: int) -> Column:
                                                         "name": col}})
 
 
-def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
-                     profile: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(sn, item_id, label, features) per viewing action: the item vector, one-hot
-    province, one-hot city, and the item's keyword slots holding the viewer's profile
-    score for it.  An item without a vector counts as all zeros.  Vectors are assembled
-    JVM-side by ML transformers."""
+def assemble_features(rows: DataFrame, item_vecs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``rows`` (sn, item_id, score, province, city, keywords and others) with the click model's
+    ``features`` in place of the last four: the item vector, one-hot province, one-hot city,
+    and the keyword slots holding the score.  What is null or unknown counts as zeros.
+    Vectors are assembled JVM-side by ML transformers."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import (CountVectorizerModel, Interaction, OneHotEncoder,
                                     VectorAssembler)
@@ -571,25 +570,21 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
 
     n_prov, n_city = kind("province").count(), kind("city").count()
     keywords = [r[0] for r in kind("keyword").orderBy("idx").select("value").collect()]
-    lengths = items.select(F.col("id").alias("item_id"), "length").where(F.col("length") > 0)
-    acts = (actions.where(F.col("duration").isNotNull()).join(lengths, "item_id")
-            .withColumn("label", click_label(F.col("duration"), F.col("length"))))
     widest = item_vecs.agg(F.max(F.size("vector"))).first()[0] or 0
     item_vec = array_to_vector(F.coalesce("vector", F.array_repeat(F.lit(0.0), widest)))
-    prof = profile.select("sn", "item_id", "score", "province", "city", "keywords")
     prov = kind("province").select(F.col("value").alias("province"), F.col("idx").alias("_p"))
     city = kind("city").select(F.col("value").alias("city"), F.col("idx").alias("_c"))
-    rows = (acts.join(prof, ["sn", "item_id"], "left")
-            .join(prov, "province", "left")
+    kept = [c for c in rows.columns if c not in ("score", "province", "city", "keywords")]
+    rows = (rows.join(prov, "province", "left")
             .join(city, "city", "left")
             .join(item_vecs, "item_id", "left")
-            .select("sn", "item_id", "label", item_vec.alias("_item_vec"),
+            .select(*kept, item_vec.alias("_item_vec"),
                     F.coalesce("score", F.lit(0.0)).alias("_score"),
                     F.coalesce("keywords", F.array().cast("array<string>")).alias("_kw"),
                     # unknown province or city maps to the dropped last slot: all zeros
                     F.coalesce("_p", F.lit(n_prov)).cast("double").alias("_p"),
                     F.coalesce("_c", F.lit(n_city)).cast("double").alias("_c")))
-    rows = rows.select("sn", "item_id", "label", "_item_vec", "_score", "_kw",
+    rows = rows.select(*kept, "_item_vec", "_score", "_kw",
                        _nominal("_p", n_prov + 1), _nominal("_c", n_city + 1))
     stages = [
         OneHotEncoder(inputCols=["_p", "_c"], outputCols=["_p_vec", "_c_vec"], dropLast=True),
@@ -599,8 +594,18 @@ def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
         VectorAssembler(inputCols=["_item_vec", "_p_vec", "_c_vec", "_kw_scored"],
                         outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(rows).transform(rows).select(
-        "sn", "item_id", "label", "features")
+    return Pipeline(stages=stages).fit(rows).transform(rows).select(*kept, "features")
+
+
+def ctr_feature_rows(actions: DataFrame, items: DataFrame, item_vecs: DataFrame,
+                     profile: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(sn, item_id, label, features) per viewing action, with the viewer's profile for the
+    item as it stands in ``profile``."""
+    lengths = items.select(F.col("id").alias("item_id"), "length").where(F.col("length") > 0)
+    acts = (actions.where(F.col("duration").isNotNull()).join(lengths, "item_id")
+            .select("sn", "item_id", click_label(F.col("duration"), F.col("length")).alias("label")))
+    prof = profile.select("sn", "item_id", "score", "province", "city", "keywords")
+    return assemble_features(acts.join(prof, ["sn", "item_id"], "left"), item_vecs, dictionary)
 
 
 def ranking_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -635,15 +640,40 @@ def model_weights(spark: SparkSession, model) -> DataFrame:
 
 
 def train_ctr_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the click model, save it for the scoring job and publish its weights."""
-    features = ctr_features(spark, data_dir)
+    """Train the click model and release it, with the tables its features come from, for the
+    jobs that score; returns the weight table."""
+    from kestrel.plans.releases import new_release, release_name
+    cat, profile = profile_inputs(spark, data_dir, materialize=True)
+    release = new_release(spark, release_name("clicks", data_dir))
+    stored_item_vectors(cat).write.parquet(f"{release}/item_vectors")
+    feature_dictionary(profile).write.parquet(f"{release}/dictionary")
+    features = released_features(spark, release, read_table(spark, data_dir, "user_action"), cat.items, profile)
     model = train_click_model(features)
-    model.write().overwrite().save(work_path(spark, "ctr_model"))
-    path = work_path(spark, "ctr_weights")
-    model_weights(spark, model).write.parquet(path)
+    model.write().save(f"{release}/model")
+    model_weights(spark, model).write.parquet(f"{release}/weights")  # completes the release
+    return spark.read.parquet(f"{release}/weights")
+
+
+def released_features(spark: SparkSession, release: str, actions: DataFrame, items: DataFrame,
+                      profile: DataFrame) -> DataFrame:
+    """Feature rows per viewing action, laid out as the model of the release expects them."""
+    path = work_path(spark, "ctr_features")
+    ctr_feature_rows(actions, items, spark.read.parquet(f"{release}/item_vectors"), profile,
+                     spark.read.parquet(f"{release}/dictionary")).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def click_release(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the latest released click model; the training job runs if there is none."""
+    from kestrel.plans.releases import latest_release, release_name
+    name = release_name("clicks", data_dir)
+    release = latest_release(spark, name)
+    if release is None:
+        train_ctr_model(spark, data_dir)
+        release = latest_release(spark, name)
+    return release
+
+
 def score_rows(model, features: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
     return model.transform(features).select(
@@ -651,15 +681,13 @@ def score_rows(model, features: DataFrame) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the click model, then load it by path in a separate step and write
-    the scored table."""
+    """Score every viewing action with the released click model; write and return the scores."""
     from pyspark.ml.classification import LogisticRegressionModel
-    features = ctr_features(spark, data_dir)
-    model_path = work_path(spark, "ctr_model")
-    train_click_model(features).write().overwrite().save(model_path)
-    scored = score_rows(LogisticRegressionModel.load(model_path), features)
+    release = click_release(spark, data_dir)
+    cat, profile = profile_inputs(spark, data_dir, materialize=True)
+    features = released_features(spark, release, read_table(spark, data_dir, "user_action"), cat.items, profile)
     path = work_path(spark, "ctr_scores")
-    scored.write.parquet(path)
+    score_rows(LogisticRegressionModel.load(f"{release}/model"), features).write.parquet(path)
     return spark.read.parquet(path)
 
 
