@@ -994,6 +994,69 @@ SELECT node AS monitor_id, rank FROM r WHERE it = 10
 """
 
 
+# ---------------------------------------------------------------------------
+# travel times
+
+MINUTE_MS = 60_000
+
+
+def exact_medians(values: DataFrame, keys: list[str], value: str, width: int) -> DataFrame:
+    """Per group of ``keys`` the number of rows (``n``), smallest value and exact median of an
+    integer column.  Equal values are counted first; running counts over buckets of ``width``
+    tell which bucket holds the middle, and only its at most ``width`` different values are put
+    in order.  So no task sorts the rows of a group, however many it has."""
+    bucket = F.floor(F.col(value) / width)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", bucket)
+    whole = Window.partitionBy(*keys)
+    sums = (counts.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_size"), F.min(value).alias("_low"))
+            .withColumn("n", F.sum("_size").over(whole)).withColumn("least", F.min("_low").over(whole))
+            .withColumn("_before", F.sum("_size").over(whole.orderBy("_bucket")) - F.col("_size")))
+    # ranks of the two middle rows, from 0; equal for an odd number
+    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    middle = sums.where((F.col("_before") <= upper) & (F.col("_before") + F.col("_size") > lower))
+    placed = (counts.join(middle, [*keys, "_bucket"])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(
+                  Window.partitionBy(*keys, "_bucket").orderBy(value)))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= rank) & (F.col("_end") > rank), F.col(value)))
+
+    return placed.groupBy(*keys).agg(F.max("n").alias("n"), F.max("least").alias("least"),
+                                     ((at(lower) + at(upper)) / 2).alias("median"))
+
+
+def car_moves(passes: DataFrame) -> DataFrame:
+    """Each pass followed by one of the same car at another monitor, with the time between."""
+    here = passes.select("car", "action_time", "seq", "monitor_id",
+                         F.struct("monitor_id", "action_time").alias("_here"))
+    moves = keyed_neighbour(here, "car", ["action_time", "seq"], "_here", "_next",
+                            F.floor(F.col("action_time") / HOUR_MS), +1)
+    return moves.where(F.col("_next.monitor_id") != F.col("monitor_id")).select(
+        F.col("monitor_id").alias("from_monitor"), F.col("_next.monitor_id").alias("to_monitor"),
+        F.floor(F.pmod("action_time", F.lit(DAY_MS)) / HOUR_MS).cast("int").alias("hour"),
+        (F.col("_next.action_time") - F.col("action_time")).alias("duration"))
+
+
+def section_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between monitors by hour of day: their number, shortest and median duration."""
+    keys = ["from_monitor", "to_monitor", "hour"]
+    times = exact_medians(car_moves(load_valid_passes(spark, data_dir)), keys, "duration", MINUTE_MS)
+    return times.select(*keys, F.col("n").alias("moves"), F.col("least").alias("min_ms"),
+                        F.col("median").alias("median_ms"))
+
+
+SECTION_TRAVEL_TIMES_SQL = f"""
+WITH {PASSES_CTE},
+m AS (SELECT monitor_id AS from_monitor, lead(monitor_id) OVER w AS to_monitor, action_time,
+             lead(action_time) OVER w - action_time AS duration
+      FROM passes WINDOW w AS (PARTITION BY car ORDER BY action_time, seq))
+SELECT from_monitor, to_monitor, CAST(action_time // 3600000 % 24 AS INTEGER) AS hour, count(*) AS moves,
+       min(duration) AS min_ms, CAST(median(duration) AS DOUBLE) AS median_ms
+FROM m WHERE to_monitor <> from_monitor GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------------------
 # data quality and lookups
 

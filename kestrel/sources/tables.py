@@ -46,7 +46,16 @@ DISPATCHES = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+TICKS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("time", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 SCHEMAS = {
+    "ticks": TICKS,
     "dispatches": DISPATCHES,
     "till_receipts": ACCESS_LOG,  # raw lines with the same fields
     "road_passes": ROAD_PASSES,
