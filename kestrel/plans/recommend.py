@@ -375,20 +375,51 @@ def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_item_vectors(Catalogue(spark, data_dir))
 
 
-def similar_item_pairs(vectors: DataFrame, max_dist: float = 1.0, bucket_length: float = 2.0,
-                       tables: int = 3, seed: int = 42) -> DataFrame:
-    """(item_id, other_id, distance): pairs of different items within ``max_dist``,
-    found by a bucketed random-projection LSH self-join (both directions kept)."""
+def similar_item_pairs(vectors: DataFrame, max_dist: float = 1.0, orders: int = 8, nearest: int = 16,
+                       seed: int = 42) -> DataFrame:
+    """(item_id, other_id, distance): pairs of different items within ``max_dist``, both ways.
+
+    Items are sorted by several random projections, and each is compared with the next
+    ``nearest`` items of every order that lie within ``max_dist`` there; no pair is farther apart
+    in a projection than in space.  So all pairs are found where items are few, and among many
+    alike ones the nearest, at a cost that grows with the items and not with their pairs."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    spark, grain = vectors.sparkSession, 1e-6
+    slots = F.filter(F.transform("vector", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda s: s["x"] != 0)
+    path = work_path(spark, "item_slots")
+    vectors.select("item_id", F.map_from_entries(slots).alias("slots"),
+                   F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).alias("square")).write.parquet(path)
+    items = spark.read.parquet(path)
+
     v = vectors.select("item_id", array_to_vector("vector").alias("features"))
-    model = BucketedRandomProjectionLSH(inputCol="features", outputCol="_hashes",
-                                        bucketLength=bucket_length, numHashTables=tables,
-                                        seed=seed).fit(v)
-    pairs = model.approxSimilarityJoin(v, v, max_dist, distCol="distance")
-    return (pairs.select(F.col("datasetA.item_id").alias("item_id"),
-                         F.col("datasetB.item_id").alias("other_id"), "distance")
-            .where(F.col("item_id") != F.col("other_id")))
+    # buckets of a tiny width are the projections themselves
+    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="_hashes", bucketLength=grain,
+                                      numHashTables=orders, seed=seed).fit(v)
+    placed = lsh.transform(v).select("item_id", F.posexplode("_hashes").alias("order", "at")).select(
+        "item_id", "order", (vector_to_array("at")[0] * grain).alias("at"))
+    path = work_path(spark, "item_orders")
+    global_row_number(placed, ["order", "at", "item_id"], "place").write.parquet(path)
+    placed = spark.read.parquet(path)
+    following = placed.select(F.col("item_id").alias("a"), F.col("order").alias("order_a"), F.col("at").alias("at_a"),
+                              F.explode(F.sequence(F.col("place") + 1, F.col("place") + nearest)).alias("place"))
+    pairs = (following.join(placed, "place")
+             .where((F.col("order") == F.col("order_a")) & (F.col("at") - F.col("at_a") <= max_dist + 2 * grain))
+             .select(F.least("a", "item_id").alias("a"), F.greatest("a", "item_id").alias("b")).distinct())
+
+    def side(name: str) -> DataFrame:
+        return items.select(F.col("item_id").alias(name), F.col("slots").alias(f"slots_{name}"),
+                            F.col("square").alias(f"square_{name}"))
+
+    product = F.aggregate(F.map_entries("slots_a"), F.lit(0.0), lambda s, e: s + e["value"] * F.coalesce(
+        F.element_at("slots_b", e["key"]), F.lit(0.0)))
+    distance = F.sqrt(F.greatest(F.lit(0.0), F.col("square_a") + F.col("square_b") - 2 * product))
+    near = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", distance.alias("distance"))
+            .where(F.col("distance") < max_dist))
+    both = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")),
+                             F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    return near.select(both.alias("p"), "distance").select(
+        F.col("p.x").alias("item_id"), F.col("p.y").alias("other_id"), "distance")
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -691,22 +722,28 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one vector per viewer-item key and one per item to the key-value feature
-    store (a keyed table with an upsert per key); returns the published rows."""
+def feature_slots(vector: Column) -> Column:
+    """The filled slots of a feature vector, as a map from position to value."""
+    entries = F.transform(vector, lambda x, i: F.struct(i.alias("slot"), x.alias("value")))
+    return F.map_from_entries(F.filter(entries, lambda e: e["value"] != 0))
+
+
+def publish_features(spark: SparkSession, data_dir: str, current: str | None = None, version: int = 1) -> DataFrame:
+    """Publish one sparse vector per viewer-item key and one per item: the store at ``current``
+    (None: an empty one) with the new vectors in place of the old ones under the same keys.
+    Later publications have a larger ``version``.  Returns the new store."""
     from pyspark.ml.functions import vector_to_array
     from kestrel.sources.files import upsert_keyed
     cat, profile = profile_inputs(spark, data_dir, materialize=True)
     vecs = stored_item_vectors(cat)
-    feats = ctr_feature_rows(read_table(spark, data_dir, "user_action"), cat.items, vecs, profile,
-                             feature_dictionary(profile))
-    pairs = (feats.groupBy("sn", "item_id").agg(F.first("features").alias("features"))
-             .select(F.concat_ws(":", "sn", F.col("item_id").cast("string")).alias("key"),
-                     F.lit("viewer_item").alias("kind"),
-                     vector_to_array("features").alias("vector")))
-    per_item = vecs.select(F.col("item_id").cast("string").alias("key"),
-                           F.lit("item").alias("kind"), "vector")
-    published = pairs.unionByName(per_item).withColumn("version", F.lit(1))
-    return upsert_keyed(spark, None, published, ["kind", "key"], "version",
-                        work_path(spark, "feature_store")).drop("version")
-
+    pairs = read_table(spark, data_dir, "user_action").select("sn", "item_id").distinct()
+    watched = pairs.join(cat.items.where("length > 0").select(F.col("id").alias("item_id")), "item_id").join(
+        profile.select("sn", "item_id", "score", "province", "city", "keywords"), ["sn", "item_id"], "left")
+    features = assemble_features(watched, vecs, feature_dictionary(profile)).select(
+        F.concat_ws(":", "sn", F.col("item_id").cast("string")).alias("key"), F.lit("viewer_item").alias("kind"),
+        vector_to_array("features").alias("vector"))
+    per_item = vecs.select(F.col("item_id").cast("string").alias("key"), F.lit("item").alias("kind"), "vector")
+    published = features.unionByName(per_item).select(
+        "kind", "key", F.size("vector").alias("width"), F.to_json(feature_slots(F.col("vector"))).alias("slots"),
+        F.lit(version).alias("version"))
+    return upsert_keyed(spark, current, published, ["kind", "key"], "version", work_path(spark, "feature_store"))
