@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import utc_day
 from kestrel.plans.traffic import DAY_MS, HOUR_MS, latest_limits, normalised_pass, rejection_reason
 from kestrel.session import work_path
+from kestrel.sources.files import folder_exists
 from kestrel.sources.tables import read_stream, read_table
 from kestrel.streaming.arrivals import ArrivalWindows
 from kestrel.streaming.windows import Agg
@@ -28,18 +29,19 @@ STRONG_VIEW_SHARE = 5.0
 BLACKLIST = [("u1", True), ("u2", False), ("unknown", True), ("u999999", True)]
 
 
-def run_stream(writer, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None) -> None:
+def run_stream(writer, checkpoint: str, every: str | None = None) -> None:
     """Start a configured ``DataStreamWriter`` and run it until the available input is
-    processed.  ``processing_time`` keeps the job's micro-batch cadence."""
+    processed.  With ``every`` (an interval such as '3 seconds') its micro-batches keep that
+    pace, as in a job that never ends."""
     writer = writer.option("checkpointLocation", checkpoint)
-    if processing_time and not available_now:
-        query = writer.trigger(processingTime=processing_time).start()
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime=every).start()
+    try:
         query.processAllAvailable()
+    finally:
         query.stop()
-        return
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
 
 
 def per_batch_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame]):
@@ -78,10 +80,10 @@ def clean_road_passes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_pass_archive(stream: DataFrame, out_dir: str, checkpoint: str,
-                         max_file_bytes: int = MAX_FILE_BYTES) -> None:
+                         max_file_bytes: int = MAX_FILE_BYTES, roll_every: str = "10 seconds") -> None:
     """Archive validated passes in folders per UTC hour bucket (``yyyy-MM-dd--HH``).  Files
-    roll at a row count that keeps them under ``max_file_bytes``; the file sink's commit
-    log makes a restarted query write each row once."""
+    roll after ``roll_every``, and at a row count that keeps them under ``max_file_bytes``;
+    the file sink's commit log makes a restarted query write each row once."""
     valid = (stream.where(rejection_reason().isNull()).select(*normalised_pass())
              .dropDuplicates(["seq"]))
     rows = valid.select("seq", "action_time", "monitor_id", "car", "speed",
@@ -90,7 +92,7 @@ def rolling_pass_archive(stream: DataFrame, out_dir: str, checkpoint: str,
                         .alias("bucket"))
     writer = (rows.writeStream.format("parquet").partitionBy("bucket")
               .option("path", out_dir).option("maxRecordsPerFile", max_file_bytes // PASS_ROW_BYTES))
-    run_stream(writer, checkpoint)
+    run_stream(writer, checkpoint, roll_every)
 
 
 def rolling_pass_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +104,28 @@ def rolling_pass_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "action_time", "monitor_id", "car", "speed", "bucket")
 
 
-def refreshing_limit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the pass stream with the speed limit in force, re-reading the monitor
-    dimension (table plus change log) for every micro-batch, so changes are seen within
-    one trigger interval."""
-    out = work_path(spark, "limit_lookup")
-    stream = (read_stream(spark, data_dir, "road_passes").where(rejection_reason().isNull())
-              .select(*normalised_pass()).dropDuplicates(["seq"]))
+def limit_lookup_stream(raw_passes: DataFrame, limits: Callable[[], DataFrame], out_dir: str, checkpoint: str,
+                        every: str = "5 seconds") -> None:
+    """Valid passes with the speed limit of their monitor (null without one).  ``limits`` reads
+    the dimension (monitor_id, speed_limit) anew for every micro-batch, so a changed limit
+    holds from the next interval on."""
+    passes = raw_passes.where(rejection_reason().isNull()).select(*normalised_pass()).dropDuplicates(["seq"])
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        snapshot = latest_limits(read_table(spark, data_dir, "monitor_info"),
-                                 read_table(spark, data_dir, "limit_changes"))
-        limits = snapshot.select("monitor_id", "speed_limit")
-        return batch.join(limits, "monitor_id", "left").select(
+        return batch.join(limits().select("monitor_id", "speed_limit"), "monitor_id", "left").select(
             "seq", "action_time", "monitor_id", "car", "speed", "speed_limit")
 
-    run_stream(stream.writeStream.foreachBatch(per_batch_writer(out + "/data", build)),
-               out + "/_checkpoint")
+    run_stream(passes.writeStream.foreachBatch(per_batch_writer(out_dir, build)), checkpoint, every)
+
+
+def refreshing_limit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the pass stream with the speed limit in force, from the monitor table and its
+    change log as they stand every five seconds."""
+    out = work_path(spark, "limit_lookup")
+    limit_lookup_stream(
+        read_stream(spark, data_dir, "road_passes"),
+        lambda: latest_limits(read_table(spark, data_dir, "monitor_info"), read_table(spark, data_dir, "limit_changes")),
+        out + "/data", out + "/_checkpoint")
     return spark.read.parquet(out + "/data").drop("batch_id")
 
 
@@ -167,7 +174,7 @@ def microbatch_word_count(spark: SparkSession, data_dir: str,
 
     writer = read_stream(spark, data_dir, "access_log").writeStream.foreachBatch(
         per_batch_writer(out + "/data", build))
-    run_stream(writer, out + "/_checkpoint", available_now=False, processing_time=every)
+    run_stream(writer, out + "/_checkpoint", every)
     return spark.read.parquet(out + "/data").select("batch_id", "word", "cnt")
 
 
@@ -270,36 +277,38 @@ GROUP BY a.item_id
 """
 
 
-def online_recall_stream(spark: SparkSession, actions: DataFrame, items: DataFrame,
-                         similar: DataFrame, out_dir: str, checkpoint: str,
-                         every: str = "3 seconds") -> None:
-    """On each strong viewing event, recommend the item's similar items minus the viewer's
-    history.  Each micro-batch reads the history written by earlier batches only, and
-    writes its recommendations under its own batch id, so replays are idempotent."""
+def online_recall_stream(spark: SparkSession, actions: DataFrame, items: DataFrame, similar: DataFrame,
+                         history: str, run: str, checkpoint: str, every: str = "3 seconds") -> None:
+    """On each strong viewing event, recommend the item's similar items that the viewer hasn't
+    been shown.  The ``history`` table outlives the stream: it holds a folder per ``run`` and
+    batch id.  A batch heeds all other runs and the batches of its own run before it, and
+    replaces its own folder when it is replayed."""
     events = strong_views(actions, items).select("sn", "item_id")
-    history_dir = out_dir + "/history"
+    schema = "sn string, item_id bigint, run string, batch_id bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         recs = (batch.join(similar.select("item_id", "other_id"), "item_id")
                 .select("sn", F.col("other_id").alias("item_id")).distinct())
-        if batch_id:  # the first batch has no history
-            history = spark.read.parquet(history_dir).where(F.col("batch_id") < batch_id)
-            recs = recs.join(history.select("sn", "item_id"), ["sn", "item_id"], "left_anti")
-        recs.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
+        if folder_exists(spark, history):
+            shown = spark.read.schema(schema).parquet(history).where(
+                (F.col("run") != run) | (F.col("batch_id") < batch_id))
+            recs = recs.join(shown.select("sn", "item_id"), ["sn", "item_id"], "left_anti")
+        recs.write.mode("overwrite").parquet(f"{history}/run={run}/batch_id={batch_id}")
 
-    run_stream(events.writeStream.foreachBatch(write), checkpoint, processing_time=every)
+    run_stream(events.writeStream.foreachBatch(write), checkpoint, every)
 
 
-def online_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar items recommended on strong viewing events of the action stream, minus history."""
+def online_recall(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Similar items recommended on strong viewing events of the live action stream, minus the
+    history at the path ``history`` (None: start a new one), which is extended."""
     from kestrel.plans.recommend import Catalogue, similar_item_pairs, stored_item_vectors
     cat = Catalogue(spark, data_dir, materialize=True)
-    similar_path = work_path(spark, "similarity")
-    similar_item_pairs(stored_item_vectors(cat)).write.parquet(similar_path)
     out = work_path(spark, "online_recall")
+    similar_item_pairs(stored_item_vectors(cat)).write.parquet(out + "/similar")
+    history, run = history or out + "/history", out.rsplit("/", 1)[1]
     online_recall_stream(spark, read_stream(spark, data_dir, "user_action"), cat.items,
-                         spark.read.parquet(similar_path), out, out + "/_checkpoint")
-    return spark.read.parquet(out + "/history").select("batch_id", "sn", "item_id")
+                         spark.read.parquet(out + "/similar"), history, run, out + "/_checkpoint")
+    return spark.read.parquet(f"{history}/run={run}").select("batch_id", "sn", "item_id")
 
 
 def cloned_plates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
