@@ -1057,9 +1057,93 @@ FROM m WHERE to_monitor <> from_monitor GROUP BY 1, 2, 3
 """
 
 
+# ---------------------------------------------------------------------------
+# trips
+
+TRIP_PAUSE_MS = 1_800_000
+
+
+def car_trips(passes: DataFrame, pause_ms: int = TRIP_PAUSE_MS) -> DataFrame:
+    """One row per trip (car, start, end, origin, destination): a car's passes in event-time
+    order, cut wherever ``pause_ms`` or more lie between two.
+
+    Only the first and last pass of a trip are needed.  Among these alone, a first pass is
+    followed by its own last one, so no trip is gathered and a busy car is split by hour."""
+    order, hour = ["action_time", "seq"], F.floor(F.col("action_time") / HOUR_MS)
+    rows = passes.select("car", "action_time", "seq", "area_id")
+    rows = keyed_neighbour(rows, "car", order, "action_time", "_before", hour, -1)
+    rows = keyed_neighbour(rows, "car", order, "action_time", "_after", hour, +1)
+    first = F.coalesce(F.col("action_time") - F.col("_before") >= pause_ms, F.lit(True))
+    last = F.coalesce(F.col("_after") - F.col("action_time") >= pause_ms, F.lit(True))
+    ends = (rows.withColumn("_first", first).withColumn("_last", last).where("_first or _last")
+            .withColumn("_here", F.struct("action_time", "area_id")))
+    ends = keyed_neighbour(ends, "car", order, "_here", "_next", hour, +1).where("_first")
+    end = F.when(F.col("_last"), F.col("_here")).otherwise(F.col("_next"))
+    return ends.select("car", F.col("action_time").alias("start"), end["action_time"].alias("end"),
+                       F.col("area_id").alias("origin"), end["area_id"].alias("destination"))
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between areas by hour of day, with the cars that made them and their mean time."""
+    hour = F.floor(F.pmod("start", F.lit(DAY_MS)) / HOUR_MS).cast("int")
+    return car_trips(load_valid_passes(spark, data_dir)).groupBy("origin", "destination", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.countDistinct("car").alias("cars"),
+        (F.avg(F.col("end") - F.col("start")) / MINUTE_MS).alias("avg_minutes"))
+
+
+TRIP_FLOWS_SQL = f"""
+WITH {PASSES_CTE},
+g AS (SELECT *, coalesce(action_time - lag(action_time) OVER w >= 1800000, true) AS starts
+      FROM passes WINDOW w AS (PARTITION BY car ORDER BY action_time, seq)),
+n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY car ORDER BY action_time, seq) AS trip FROM g),
+t AS (SELECT car, min(action_time) AS a, max(action_time) AS b, list(area_id ORDER BY action_time, seq) AS areas
+      FROM n GROUP BY car, trip)
+SELECT areas[1] AS origin, areas[-1] AS destination, CAST(a // 3600000 % 24 AS INTEGER) AS hour, count(*) AS trips,
+       count(DISTINCT car) AS cars, avg(b - a) / 60000 AS avg_minutes
+FROM t GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------------------
 # data quality and lookups
 
+def monitor_report(raw: DataFrame, monitors: DataFrame) -> DataFrame:
+    """Per monitor, listed or seen: its reads, those rejected by validation, its last valid
+    pass and the longest time between two."""
+    reads = (raw.where("monitor_id is not null").distinct()
+             .select(F.trim("monitor_id").alias("monitor_id"), "seq", "action_time",
+                     rejection_reason().isNotNull().alias("_bad")))
+    counts = reads.groupBy("monitor_id").agg(F.count(F.lit(1)).alias("reads"), F.count_if("_bad").alias("rejected"))
+    timed = keyed_neighbour(reads.where("not _bad").select("monitor_id", "seq", "action_time"), "monitor_id",
+                            ["action_time", "seq"], "action_time", "_before",
+                            F.floor(F.col("action_time") / HOUR_MS), -1)
+    times = timed.groupBy("monitor_id").agg(
+        F.max("action_time").alias("last_pass"), F.max(F.col("action_time") - F.col("_before")).alias("longest_silence_ms"))
+    listed = monitors.select("monitor_id", F.lit(True).alias("listed")).distinct()
+    return (counts.join(times, "monitor_id", "left").join(listed, "monitor_id", "full")
+            .select("monitor_id", F.coalesce("listed", F.lit(False)).alias("listed"),
+                    F.coalesce("reads", F.lit(0)).alias("reads"), F.coalesce("rejected", F.lit(0)).alias("rejected"),
+                    "last_pass", "longest_silence_ms"))
+
+
+def monitor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which monitors need a visit: silent, misreading or unlisted ones."""
+    return monitor_report(read_table(spark, data_dir, "road_passes"), read_table(spark, data_dir, "monitor_info"))
+
+
+MONITOR_HEALTH_SQL = f"""
+WITH {PASSES_CTE},
+r AS (SELECT trim(monitor_id) AS monitor_id, count(DISTINCT seq) AS reads FROM road_passes
+      WHERE monitor_id IS NOT NULL GROUP BY 1),
+g AS (SELECT monitor_id, action_time, action_time - lag(action_time) OVER (PARTITION BY monitor_id ORDER BY action_time) AS gap
+      FROM passes),
+v AS (SELECT monitor_id, count(*) AS n, max(action_time) AS last_pass, max(gap) AS longest FROM g GROUP BY 1)
+SELECT coalesce(r.monitor_id, m.monitor_id) AS monitor_id, m.monitor_id IS NOT NULL AS listed, coalesce(reads, 0) AS reads,
+       coalesce(reads, 0) - coalesce(n, 0) AS rejected, last_pass, longest AS longest_silence_ms
+FROM r FULL JOIN monitor_info m ON r.monitor_id = m.monitor_id LEFT JOIN v ON v.monitor_id = r.monitor_id
+"""
+
+
 def quarantined_road_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected side of validation: one row per invalid distinct offset with the
     first rule it fails, for the data-quality report."""

@@ -125,3 +125,28 @@ def test_features_extend_an_earlier_store(spark, data_root):
     assert len(widths["item"]) == len(widths["viewer_item"]) == 1
     slots = json.loads(store["item", str(item)]["slots"])
     assert slots and all(0 <= int(i) < max(widths["item"]) and x for i, x in slots.items())
+
+
+def test_click_figures_equal_plain_ones(spark):
+    rng = random.Random(8)
+    rows = [(float(rng.random() < 0.4), rng.choice([0.1, 0.2, 0.5, 0.9, rng.random()])) for _ in range(200)]
+    views = spark.createDataFrame([(y, p, p if y else 1 - p) for y, p in rows],
+                                  "label double, probability double, chance double")
+    got = recall.click_figures(views).first()
+    pairs = [(p > q) + (p == q) / 2 for y, p in rows if y for z, q in rows if not z]
+    share = sum(y for y, _ in rows) / 200
+    expected = (200, round(200 * share), sum(pairs) / len(pairs),
+                -sum(math.log(p if y else 1 - p) for y, p in rows) / 200,
+                -share * math.log(share) - (1 - share) * math.log(1 - share))
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got, expected))
+    assert tuple(recall.click_figures(views.where("label = 1")).first())[:3] == (expected[1], expected[1], None)
+    assert tuple(recall.click_figures(views.limit(0)).first()) == (0, 0, None, None, None)
+
+
+def test_click_model_is_judged_on_every_later_view(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = recall.click_model_holdout(spark, data_dir).first()
+    actions, items = (spark.read.parquet(os.path.join(data_dir, n + ".parquet")) for n in ("user_action", "item_info"))
+    later = actions.where(~recall.before(recall.SPLIT)).where("duration >= 0").join(
+        items.where("length > 0").select(F.col("id").alias("item_id")), "item_id")
+    assert got["views"] == later.count() > got["clicks"] > 0 and 0 < got["auc"] <= 1
