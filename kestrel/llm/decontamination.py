@@ -71,6 +71,12 @@ def closest_end(masks: dict[str, int], length: int, text: str) -> tuple[int, int
     return best, end
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a passage begins and ends with whole words.  Short items have to: "yes" isn't
+    in "eyes"."""
+    return (start == 0 or text[start - 1] == " ") and (end == len(text) or text[end] == " ")
+
+
 class ItemSearch:
     """Finds the items of one block in texts."""
 
@@ -110,7 +116,10 @@ class ItemSearch:
                 if start <= seen.get(n, -len(item)) or best.get(n, (1,))[0] == 0:
                     continue
                 if text.startswith(item, max(start, 0)) and start >= 0:
-                    best[n] = 0, start + len(item)
+                    if edits or _whole_words(text, start, start + len(item)):
+                        best[n] = 0, start + len(item)
+                        continue
+                if not edits:
                     continue
                 begin = max(0, start - edits)
                 distance, end = closest_end(self.masks[n], len(item), text[begin:start + len(item) + edits])

@@ -31,10 +31,15 @@ WINDOW = 20
 # character class of a window and the least entropy, in bits a letter, that looks random;
 # letters of one case alone are never reported, as words can be long
 LIMITS = {"hex": 2.9, "mixed": 3.6}
-# strings that are random by design and public, or plainly no secrets
-ALLOWED = re.compile(
-    r"(?i:https?:|www\.|sha(?:1|256|512)-|example|integrity|placeholder|0123456789|abcdefghij)"
-    r"|^[0-9]+$|^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|^[=_/+-]+$")
+# whole strings that are random by design and public, or plainly no secrets: numbers, unique
+# ids, rulers
+ALLOWED_STRING = re.compile(r"[0-9]+|[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}|[=_/+-]+")
+# parts of strings that are exempt, while what stands around them is scanned: checksums with
+# their name, and words of sample values
+ALLOWED_PART = re.compile(r"(?i:sha(?:1|256|512)-[a-z0-9+/]+=*|example|integrity|placeholder|0123456789|abcdefghij)")
+# what leads to the path of a web address; a query after it can hold keys and is scanned
+ADDRESS = re.compile(r"[^?#]*\b(?:https?://|www\.)[^?#]*\Z", re.IGNORECASE)
+_BREAKS = " \n\t\r\"'<>()"
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 _HEX_LETTERS = frozenset("0123456789abcdefABCDEF")
 _NOT_HEX = bytes(0x20 if chr(b) not in "0123456789abcdef" else 0x61 for b in range(256))
@@ -89,17 +94,36 @@ def random_spans(string: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _in_address(text: str, start: int) -> bool:
+    """Whether the string at ``start`` belongs to the host or path of a web address."""
+    begin = 1 + max(text.rfind(c, 0, start) for c in _BREAKS)
+    return bool(ADDRESS.match(text[begin:start]))
+
+
+def _candidates(text: str) -> Iterator[tuple[int, str]]:
+    """(start, string) of the unbroken strings to scan, without their exempt parts."""
+    for m in CANDIDATE.finditer(text):
+        string = m[0]
+        if not any(c.isdigit() for c in string) or ALLOWED_STRING.fullmatch(string):
+            continue
+        at = 0
+        for part in ALLOWED_PART.finditer(string):
+            yield m.start() + at, string[at:part.start()]
+            at = part.end()
+        yield m.start() + at, string[at:]
+
+
 def secret_spans(text: str, data: bytes | None = None) -> list[tuple[int, int, str]]:
     """All (start, end, kind) of a text by start, then by kind as in ``KINDS``; positions
     count characters.  Of an entropy span, the parts outside all patterns' spans are reported."""
     found = pattern_spans(text, text.lower(), text.encode() if data is None else data)
     covered = sorted(found)
-    for m in CANDIDATE.finditer(text):
-        string = m[0]
-        if not any(c.isdigit() for c in string) or ALLOWED.search(string):
+    for begin, string in _candidates(text):
+        spans = list(random_spans(string)) if len(string) >= WINDOW else []
+        if spans and _in_address(text, begin):
             continue
-        for start, end in random_spans(string):
-            start, end = start + m.start(), end + m.start()
+        for start, end in spans:
+            start, end = start + begin, end + begin
             for s, e, _ in [*covered, (end, end, "")]:
                 if start < min(s, end) and any(map(str.isalnum, text[start:min(s, end)])):
                     found.append((start, min(s, end), "entropy"))
