@@ -26,7 +26,8 @@ from kestrel.session import work_path
 TREES = 16
 LEVELS = 7  # read of each strip of eight
 SIZE = 128
-CUTS = SIZE // TREES  # ways to cut a signature into strips
+AGAIN = 4  # of the SIZE // TREES ways to cut a signature into strips, for dense regions
+RARE = 8  # documents of dense regions that hold a shingle which tells pages of a template apart
 SHARE = 75  # least intersection in percent of the union
 MOST_UNLIKE = 48  # of 128 two-bit marks; documents at the limit differ in 24, give or take 4.4
 
@@ -101,7 +102,7 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.R
     """Likely links from ``heads`` to their next ``reach`` followers of other groups.
     Where even the last follower shares the shortest prefix, the region is dense: the head
     is paired with the most similar follower alone, and with itself as a mark for a later
-    search.  When searching ``again``, every head takes all of its likely followers."""
+    search.  When searching ``again``, every head takes its most similar follower only."""
     n = len(heads)
     unlike = np.full((n, reach), 255, np.uint8)
     dense = np.zeros(n, bool)
@@ -115,8 +116,8 @@ def _pairs(heads: np.ndarray, rows: np.ndarray, reach: int, again: bool) -> pa.R
         differ = (differ | (differ >> np.uint64(1))) & _ODD_BITS
         unlike[near, gap - 1] = np.bitwise_count(differ).sum(axis=1)
     keep = unlike <= MOST_UNLIKE
-    if n and not again:
-        keep &= (np.arange(reach) == unlike.argmin(axis=1)[:, None]) | ~dense[:, None]
+    if n:
+        keep &= (np.arange(reach) == unlike.argmin(axis=1)[:, None]) | ~(dense | again)[:, None]
     head, gap = np.nonzero(keep)
     a, b = heads[head, 3].view(np.int64), rows[head + gap + 1, 3].view(np.int64)
     marked = heads[dense, 3].view(np.int64)
@@ -160,6 +161,26 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, text, offsets in text_chunks(batch):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([s.view(np.int64) for s in shingle_sets(text, offsets)],
+                                                 pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+
+def _sharing_rare(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the documents that share a shingle which at most ``RARE`` of them hold."""
+    held = (texts.select("doc_id", "text").mapInArrow(_shingles, "doc_id long, shingles array<long>")
+            .select("doc_id", F.explode("shingles").alias("shingle")))
+    rare = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n").between(2, RARE))
+    # documents mostly share several shingles, so equal lists of holders are taken once
+    holders = (held.join(rare.select("shingle"), "shingle").groupBy("shingle")
+               .agg(F.array_sort(F.collect_list("doc_id")).alias("docs")).select("docs").distinct())
+    return (holders.select("docs", F.posexplode("docs").alias("place", "a"))
+            .select("a", F.explode(F.slice("docs", F.col("place") + 2, RARE)).alias("b")).distinct())
+
+
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose documents are not yet in one component."""
     left = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
@@ -211,16 +232,20 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     others = _between_groups(pairs.join(best, ["a", "b"], "left_anti"), groups)
     groups = _joined(spark, groups, others, texts, f"{root}/more_links")
 
-    # dense regions hid some followers: search them again by all cuts and further, past the
-    # documents of the same component, and compare every likely pair that was not compared
-    # before.  Each round takes the most similar ones of each document, and what these join
-    # needs no comparison any more
+    # dense regions hid some followers.  Pages of one template resemble each other there, most of
+    # them not enough.  Two of them that link have little text besides the template, and then
+    # they link with the purest pages too, which are the most similar followers of many; or
+    # they share something that few others have.  So these two kinds of pairs suffice, and their
+    # number grows with the pages and not with the pages' pairs
     dense = _stored(classes.join(candidates.where("a = b").select(F.col("a").alias("doc_id")), "doc_id"),
                     f"{root}/dense")
     if not dense.isEmpty():
         grouped = (dense.join(groups, F.col("doc_id") == F.col("node"), "left")
                    .withColumn("group", F.coalesce("component", "doc_id")))
-        left = _stored(_search(grouped, CUTS, 256).where("a < b").join(pairs.select("a", "b"), ["a", "b"], "left_anti"),
+        closest = _search(grouped, AGAIN, 256).where("a < b")
+        sharing = _sharing_rare(texts.join(dense.select("doc_id"), "doc_id")).withColumn("unlike", F.lit(0))
+        left = closest.unionByName(sharing).groupBy("a", "b").agg(F.min("unlike").alias("unlike"))
+        left = _stored(_between_groups(left.join(pairs.select("a", "b"), ["a", "b"], "left_anti"), groups),
                        f"{root}/dense_pairs")
         turn, nearest = 0, Window.partitionBy("a").orderBy("unlike", "b")
         while not left.isEmpty():
