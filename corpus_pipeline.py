@@ -38,8 +38,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and repeated rows once."""
-    dropped = near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id").distinct()
+    """Keep the first document of each group of near duplicates, and repeated rows once.  Documents
+    without an id stay.  If one id stands on several texts, they all stay unless each is a duplicate."""
+    dropped = near_duplicates(spark, docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
     return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 
@@ -58,10 +59,13 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with the words taken of each (repeats counted) and
-    the slot in which it first appears."""
-    mix = (mix_sources(spark, docs).where("doc_id is not null and taken > 0").groupBy("doc_id")
-           .agg(F.sum("taken").alias("mix_taken"), F.min("first_slot").alias("mix_slot")))
-    return docs.drop("mix_taken", "mix_slot").join(mix, "doc_id")
+    the slot in which it first appears.  Documents without an id are told apart by their text."""
+    key = F.coalesce(docs["doc_id"], -1 - F.shiftrightunsigned(F.xxhash64(docs["text"]), 1))
+    mix = (mix_sources(spark, docs.select(key.alias("doc_id"), "text", "source")).where("taken > 0")
+           .groupBy("doc_id").agg(F.sum("taken").alias("mix_taken"), F.min("first_slot").alias("mix_slot")))
+    columns = [c for c in docs.columns if c not in ("mix_taken", "mix_slot")]
+    return (docs.select(key.alias("doc_id"), F.struct(*[docs[f"`{c}`"] for c in columns]).alias("row"))
+            .join(mix, "doc_id").select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "mix_taken", "mix_slot"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -207,7 +207,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     component is the smallest doc_id that links lead to, and that document is kept.  A
     null, empty or blank text has no shingles and is kept alone.  Rows with a null doc_id
     link with nothing and are kept, with a null component.  Repeated rows give repeated
-    results."""
+    results.  If one doc_id stands on several texts, near copies are confirmed on the first
+    of these in string order, and exact copies on each."""
     root = work_path(spark, "near_duplicates")
     documents = documents.select("doc_id", "text")
     signed = _stored(documents.mapInArrow(
@@ -222,7 +223,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     # the texts of all candidates, each once; one plan at every size, as the ids have no bound
     ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    texts = _stored(documents.join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), f"{root}/texts")
+    texts = _stored(documents.join(ids.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")),
+                    f"{root}/texts")
 
     # first the most similar earlier partner of each document; then, of the other
     # candidates, those that would still join two components

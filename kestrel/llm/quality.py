@@ -110,10 +110,13 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 def learn_quality(statistics: DataFrame, labels: DataFrame) -> BoostedTrees | None:
     """Trees from the labelled documents (doc_id, quality 0 or 1), at most ``TRAINING_ROWS``
-    of them, taken by a hash of the id.  None if the labels do not hold both classes."""
-    chosen = (labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS))
-    rows = statistics.join(chosen, "doc_id").select("quality", *COUNTS).toPandas().sort_values(["quality", *COUNTS])
+    of them, taken by a hash of the id.  A repeated doc_id counts once: with its lowest label and
+    the statistics of one of its texts.  None if the labels do not hold both classes."""
+    chosen = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
+              .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+    rows = (statistics.join(chosen, "doc_id").groupBy("doc_id", "quality")
+            .agg(F.min(F.struct(*COUNTS)).alias("counts")).select("quality", "counts.*")
+            .toPandas().sort_values(["quality", *COUNTS]))
     if rows["quality"].nunique() < 2:
         return None
     return fit(features(rows[list(COUNTS)].to_numpy()), rows["quality"].to_numpy(float), np.array([*FEATURES.values()]))

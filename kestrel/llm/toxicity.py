@@ -102,13 +102,14 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).  It
     learns from at most ``POSITIVE_ROWS`` toxic documents and ``UNLABELLED_ROWS`` of all
-    documents; the prior is the toxic share of all labels."""
+    documents; the prior is the toxic share of all labels.  A repeated doc_id counts once, with
+    one of its texts."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     by_hash = (F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("toxic = 1").select("doc_id").distinct().orderBy(*by_hash).limit(POSITIVE_ROWS)
               .withColumn("toxic", F.lit(True))
-              .union(documents.where("doc_id is not null").select("doc_id").orderBy(*by_hash)
+              .union(documents.where("doc_id is not null").select("doc_id").distinct().orderBy(*by_hash)
                      .limit(UNLABELLED_ROWS).withColumn("toxic", F.lit(False))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
                                                  ["doc_id", "toxic", "slots"])
 
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a bounded sample
-            .select("doc_id", "toxic", "text").mapInArrow(encode, "doc_id long, toxic boolean, slots binary").collect())
+            .select("doc_id", "toxic", "text").mapInArrow(encode, "doc_id long, toxic boolean, slots binary")
+            .groupBy("doc_id", "toxic").agg(F.min("slots").alias("slots")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.slots))
     texts = {kind: [np.frombuffer(r.slots, np.int32) for r in rows if r.toxic == kind] for kind in (True, False)}
     return train(texts[True], texts[False], min(max(prior, 0.001), 0.9))
