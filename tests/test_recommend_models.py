@@ -84,6 +84,14 @@ def test_recall_never_repeats_history(spark, data_root):
     assert mse < var
 
 
+def test_recall_takes_item_ids_beyond_the_integer_range(spark):
+    # made-up profile scores with item ids above 2 ** 31
+    profile = spark.createDataFrame([(f"u{u}", 50_000_000_000 + i, float((u * i) % 7)) for u in range(6) for i in range(5)],
+                                    "sn string, item_id bigint, score double")
+    found = recommend.als_recommendations(profile, None, k=3)[0].collect()
+    assert len(found) == 18 and all(50_000_000_000 <= r.item_id < 50_000_000_005 for r in found)
+
+
 def test_a_second_recall_skips_and_extends_the_history(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     seen = recommend.als_recall(spark, data_dir).select("sn", "item_id").limit(50).collect()
