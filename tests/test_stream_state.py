@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import traffic
 from kestrel.plans.events import payment_outcomes
+from kestrel.streaming import state
 from kestrel.streaming.jobs import run_stream
 from kestrel.streaming.state import cloned_plate_stream, order_outcome_stream
 
@@ -59,6 +60,30 @@ def test_order_timeouts_across_micro_batches(spark, data_root):
     assert got == want
 
 
+def test_many_orders_and_cars_share_a_call(spark, tmp_path, monkeypatch):
+    """Each call into Python takes in all keys of a group, so calls don't grow with the keys."""
+    monkeypatch.setattr(state, "KEY_GROUPS", 2)
+    # made-up orders: every third is paid in time, every third too late, the rest never
+    orders = [(f"o{i}", "create", "", 1_000 + i) for i in range(300)]
+    orders += [(f"o{i}", "pay", "", 1_000 + i + (60 if i % 3 else 900)) for i in range(300) if i % 3 < 2]
+    orders += [("early", "pay", "", 1_500), ("never created", "pay", "", 1_500), ("closing", "create", "", 900_000)]
+    schema = "oid string, status string, pay_id string, action_time long"
+    spark.createDataFrame(orders, schema).write.parquet(str(tmp_path / "orders"))
+    calls = spark.sparkContext.accumulator(0)
+    step = state._order_step
+
+    def counted(key, chunks, keyed_state):
+        calls.add(1)
+        yield from step(key, chunks, keyed_state)
+
+    monkeypatch.setattr(state, "_order_step", counted)
+    found = _collect_stream(spark, order_outcome_stream(spark.readStream.schema(schema).parquet(str(tmp_path / "orders"))),
+                            str(tmp_path))
+    want = payment_outcomes(spark.createDataFrame(orders, schema)).where("oid <> 'closing'")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    assert 0 < calls.value <= 4
+
+
 def test_congestion_stream_equals_batch_on_ordered_input(spark, data_root):
     from kestrel.streaming.jobs import congestion_stream
     data_dir = os.path.join(data_root, "sf0.001")
