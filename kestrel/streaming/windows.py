@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,14 @@ class Agg:
         kind = "sum" if self.kind == "count" else self.kind
         return getattr(F, kind)(F.col(self.name)).alias(self.name)
 
+    def merge_list(self, panes: Column, dtype) -> Column:
+        """``merge`` for panes that lie in an array."""
+        values = F.transform(panes, lambda pane: pane[self.name])
+        if self.kind in ("min", "max"):
+            return getattr(F, f"array_{self.kind}")(values).alias(self.name)
+        return F.aggregate(values, F.lit(None).cast(dtype), lambda total, x: F.coalesce(
+            (total + x).cast(dtype), total, x)).alias(self.name)
+
 
 def pane_start(time_col: Column, slide_ms: int) -> Column:
     return time_col - F.pmod(time_col, F.lit(slide_ms))
@@ -66,6 +74,34 @@ def partial_panes(df: DataFrame, time_col: str, size_ms: int, slide_ms: int, key
             .groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
 
 
+MANY_WINDOWS = 16  # windows per pane from which a pane is no longer copied into each
+
+
+def _sweep_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str], aggs: list[Agg],
+                 chunk_ms: int) -> DataFrame:
+    """The windows of each (keys, ``_chunk``), for panes that count in windows ``_first`` to
+    ``_last`` of the chunk.
+
+    Neighbouring windows mostly hold the same panes.  So each pane answers for the windows in
+    which it is the last one, these are cut where an earlier pane comes or goes, and every
+    stretch is merged once.  Only panes are sorted; finished windows are never held."""
+    group = Window.partitionBy(*keys, "_chunk")
+    entry = F.struct("_first", "_last", *[a.name for a in aggs])
+    lo = F.greatest(F.col("_pane") - (size_ms - slide_ms), F.col("_chunk") * chunk_ms)
+    hi = F.least("_last", F.lead("_pane").over(group.orderBy("_pane", "_skip")) - size_ms)
+    held = F.collect_list(entry).over(group.orderBy("_pane").rangeBetween(slide_ms - size_ms, 0))
+    ranges = panes.withColumn("_hi", hi).withColumn("_held", held).withColumn("_lo", lo).where("_lo <= _hi")
+    cuts = F.concat(F.transform("_held", lambda p: p["_first"]), F.transform("_held", lambda p: p["_last"] + slide_ms))
+    cuts = F.filter(cuts, lambda w: (w > F.col("_lo")) & (w <= F.col("_hi")))
+    ranges = ranges.withColumn("_cuts", F.array_sort(F.array_distinct(F.concat(F.array("_lo"), cuts))))
+    stretch = F.transform("_cuts", lambda w, i: F.struct(
+        w.alias("_from"), F.coalesce(F.get("_cuts", i + 1) - slide_ms, F.col("_hi")).alias("_to"),
+        F.filter("_held", lambda p: (p["_first"] <= w) & (p["_last"] >= w)).alias("_held")))
+    return (ranges.select(*keys, F.explode(stretch).alias("_s")).where(F.size("_s._held") > 0)
+            .select(*keys, "_s._from", "_s._to", *[a.merge_list(F.col("_s._held"), panes.schema[a.name].dataType) for a in aggs])
+            .withColumn("window_start", F.explode(F.sequence("_from", "_to", F.lit(slide_ms).cast("long")))))
+
+
 def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str], aggs: list[Agg],
                 chunk_windows: int = 48) -> DataFrame:
     """The windows that hold the panes, as ``sliding_aggregate`` returns them."""
@@ -85,12 +121,15 @@ def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str],
         own = F.floor(F.col("_pane") / F.lit(chunk_ms))
         chunks = F.sequence(F.floor(first / F.lit(chunk_ms)), own)
         chunk_lo = F.col("_chunk") * chunk_ms
-        starts = F.sequence(F.greatest(first, chunk_lo),
-                            F.least(F.col("_pane"), chunk_lo + (chunk_ms - slide_ms)),
-                            F.lit(slide_ms).cast("long"))
-        windows = (panes.withColumn("_chunk", F.explode(chunks))
-                   .repartition(*keys, "_chunk")
-                   .withColumn("window_start", F.explode(starts)))
+        placed = (panes.withColumn("_chunk", F.explode(chunks)).repartition(*keys, "_chunk")
+                  .withColumn("_first", F.greatest(first, chunk_lo))
+                  .withColumn("_last", F.least(F.col("_pane"), chunk_lo + (chunk_ms - slide_ms))))
+        if panes_per_window >= MANY_WINDOWS:
+            return (_sweep_panes(placed, size_ms, slide_ms, keys, aggs, chunk_ms)
+                    .withColumn("window_end", F.col("window_start") + size_ms)
+                    .select("window_start", "window_end", *keys, *[a.name for a in aggs]))
+        windows = placed.withColumn("window_start", F.explode(
+            F.sequence("_first", "_last", F.lit(slide_ms).cast("long"))))
         groups.append("_chunk")
     else:
         offsets = F.sequence(F.col("_skip"), F.lit(panes_per_window - 1))

@@ -38,7 +38,8 @@ def made_up_rows(seed=7):
 
 @pytest.mark.parametrize("size,slide,chunks,with_cutoff", [
     (4_000, 1_000, 1, False), (4_000, 1_000, 1, True), (6_000, 2_000, 3, True),
-    (2_000, 2_000, 1, False), (4_000, 2_000, 1, True)])
+    (2_000, 2_000, 1, False), (4_000, 2_000, 1, True),
+    (20_000, 1_000, 1, False), (20_000, 1_000, 2, True), (32_000, 2_000, 48, True)])
 def test_sliding_aggregate_equals_brute_force(spark, size, slide, chunks, with_cutoff):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "k string, t bigint, v bigint, cutoff bigint")
@@ -50,3 +51,11 @@ def test_sliding_aggregate_equals_brute_force(spark, size, slide, chunks, with_c
     result = {(r["window_start"], r["k"]): (r["n"], r["s"], r["lo"]) for r in got.collect()}
     assert all(r["window_end"] - r["window_start"] == size for r in got.collect())
     assert result == brute_force(rows, size, slide, with_cutoff)
+
+
+def test_long_windows_are_built_from_panes_not_from_copies(spark, capsys):
+    """Half an hour sliding by ten seconds: no aggregation may take in 180 rows per pane."""
+    df = spark.createDataFrame(made_up_rows(), "k string, t bigint, v bigint, cutoff bigint")
+    sliding_aggregate(df, "t", 1_800_000, 10_000, ["k"], [Agg("n", "count")]).explain()
+    above_windows = capsys.readouterr().out.split("Generate explode(sequence(")[0]
+    assert "Aggregate" not in above_windows and "Exchange" not in above_windows
