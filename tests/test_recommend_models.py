@@ -103,6 +103,28 @@ def test_a_second_recall_skips_and_extends_the_history(spark, data_root, tmp_pat
     assert after == second | {tuple(r) for r in seen}
 
 
+def test_keyword_graphs_of_many_items_share_one_pass(spark):
+    """Items cut across Arrow batches keep their own graphs, and no item costs a call of its own."""
+    import pyarrow as pa
+    import pyarrow.compute
+    # made-up graphs: item i is a path of i + 2 words; the last one is longer than a part
+    edges = [(i, f"w{j:06}", f"w{j + 1:06}") for i in range(40) for j in range(i + 1)]
+    edges += [(i, f"w{j:06}", None) for i in range(40) for j in range(i + 2)]
+    rows = pa.table(dict(zip(("item_id", "word_a", "word_b"), map(list, zip(*sorted(edges, key=lambda e: e[0]))))))
+    together = pa.Table.from_batches([recommend._textrank_items(rows)]).to_pylist()
+    limit, recommend.TEXTRANK_ROWS = recommend.TEXTRANK_ROWS, 50
+    try:
+        parts = pa.Table.from_batches(recommend._textrank_batches(rows.to_batches(max_chunksize=17))).to_pylist()
+    finally:
+        recommend.TEXTRANK_ROWS = limit
+    alone = [r for i in range(40) for r in recommend._textrank_items(
+        rows.filter(pa.compute.equal(rows["item_id"], i))).to_pylist()]
+    want = {(r["item_id"], r["word"]): round(r["score"], 9) for r in alone}
+    assert len(want) == sum(i + 2 for i in range(40))
+    for found in (together, parts):
+        assert {(r["item_id"], r["word"]): round(r["score"], 9) for r in found} == want
+
+
 def test_every_action_has_features_without_an_item_vector(spark):
     # made-up actions; item 2 has no vector and no profile
     actions = spark.createDataFrame([("u1", 1, 30), ("u1", 2, 5)], "sn string, item_id bigint, duration bigint")
