@@ -137,6 +137,19 @@ def test_every_action_has_features_without_an_item_vector(spark):
         1: (1.0, [0.5, 0.0, 1.0, 1.0, 3.0]), 2: (0.0, [0.0] * 5)}
 
 
+def test_item_vectors_join_the_actions_sparsely(spark, capsys):
+    # made-up actions and a vector with one filled slot of many
+    rows = spark.createDataFrame([("u1", 1, 3.0, ["a"], "p", "c"), ("u1", 2, 1.0, ["a"], "p", "c")],
+                                 "sn string, item_id bigint, score double, keywords array<string>, province string, city string")
+    vectors = spark.createDataFrame([(1, [0.0] * 400 + [0.5] + [0.0] * 99)], "item_id bigint, vector array<double>")
+    features = recommend.assemble_features(rows, vectors, recommend.feature_dictionary(rows))
+    assert {r.item_id: [*zip(*(x.tolist() for x in (r.features.indices, r.features.values)))] for r in features.collect()} == {
+        1: [(400, 0.5), (500, 1.0), (501, 1.0), (502, 3.0)], 2: [(500, 1.0), (501, 1.0), (502, 1.0)]}
+    features.explain()
+    joined = capsys.readouterr().out.split("Join [item_id")[0]
+    assert "_sparse#" in joined and "vector#" not in joined  # no dense array leaves the join
+
+
 def test_user_profile_scores(spark):
     # made-up actions: a view two days before the as-of time, one of a day, a complete one
     actions = spark.createDataFrame(
