@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kestrel.operators.joins import join_hot_keys, join_salted, salted_count
 from kestrel.operators.keyed import (keyed_as_of, keyed_neighbour, keyed_running_sum,
                                      runs_within)
-from kestrel.operators.ordering import global_row_number, with_prefix_max
+from kestrel.operators.ordering import global_row_number, task_count, with_prefix_max
 from kestrel.sources.tables import read_table
 from kestrel.streaming.windows import Agg, half_up_mean_2dp, micro_units, sliding_aggregate
 
@@ -72,6 +72,16 @@ def load_valid_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_passes(read_table(spark, data_dir, "road_passes"))
 
 
+def load_pass_times(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """(seq, action_time, monitor_id) of the valid passes, and the number of tasks in which so
+    many passes are counted with little memory.  Passes are dealt out before redeliveries are
+    removed, so no task has to hold the rows of a whole file split."""
+    raw = read_table(spark, data_dir, "road_passes")
+    tasks = task_count(spark, raw.count())
+    times = raw.where(rejection_reason().isNull()).select(*normalised_pass()).select("seq", "action_time", "monitor_id")
+    return times.repartition(tasks, "seq").distinct(), tasks
+
+
 def posted_limits(monitors: DataFrame) -> DataFrame:
     """Monitors with an enforced limit; the filter reaches the scan as a pushed predicate."""
     return monitors.where(F.col("speed_limit") > 0).select("monitor_id", "speed_limit")
@@ -645,14 +655,16 @@ SELECT seq, car, speed, sum(speed) OVER (PARTITION BY car ORDER BY seq) AS runni
 
 def tumbling_pass_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes per monitor in 5-second tumbling event-time windows."""
-    return sliding_aggregate(load_valid_passes(spark, data_dir), "action_time", 5_000, 5_000,
-                             ["monitor_id"], [Agg("pass_count", "count")])
+    passes, tasks = load_pass_times(spark, data_dir)
+    return sliding_aggregate(passes, "action_time", 5_000, 5_000, ["monitor_id"], [Agg("pass_count", "count")],
+                             tasks=tasks)
 
 
 def sliding_pass_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes per monitor in 4-second windows sliding every 2 seconds."""
-    return sliding_aggregate(load_valid_passes(spark, data_dir), "action_time", 4_000, 2_000,
-                             ["monitor_id"], [Agg("pass_count", "count")])
+    passes, tasks = load_pass_times(spark, data_dir)
+    return sliding_aggregate(passes, "action_time", 4_000, 2_000, ["monitor_id"], [Agg("pass_count", "count")],
+                             tasks=tasks)
 
 
 def _count_window_sql(size_ms: int, slide_ms: int) -> str:

@@ -50,10 +50,10 @@ def pane_start(time_col: Column, slide_ms: int) -> Column:
 
 
 def partial_panes(df: DataFrame, time_col: str, size_ms: int, slide_ms: int, keys: list[str],
-                  aggs: list[Agg], cutoff_col: str | None = None) -> DataFrame:
+                  aggs: list[Agg], cutoff_col: str | None = None, tasks: int | None = None) -> DataFrame:
     """Rows aggregated per slide-sized pane: the keys, ``_pane`` (its start), ``_skip`` (how
     many of the first windows that hold the pane were closed on arrival) and one partial
-    value per ``Agg``."""
+    value per ``Agg``.  ``tasks`` fixes the number of tasks that aggregate."""
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     panes_per_window = size_ms // slide_ms
@@ -70,8 +70,10 @@ def partial_panes(df: DataFrame, time_col: str, size_ms: int, slide_ms: int, key
         skip = F.when(F.col(cutoff_col).isNull() | (gap <= 0), F.lit(0)).otherwise(
             F.least(F.lit(panes_per_window), F.ceil(gap / F.lit(slide_ms)).cast("int")))
         staged = staged.withColumn("_skip", skip.cast("int"))
-    return (staged.where(F.col("_skip") < panes_per_window)
-            .groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
+    staged = staged.where(F.col("_skip") < panes_per_window)
+    if tasks:
+        staged = staged.repartition(tasks, *keys, "_pane")
+    return (staged.groupBy(*keys, "_pane", "_skip").agg(*[a.partial() for a in aggs]))
 
 
 MANY_WINDOWS = 16  # windows per pane from which a pane is no longer copied into each
@@ -103,7 +105,7 @@ def _sweep_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str],
 
 
 def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str], aggs: list[Agg],
-                chunk_windows: int = 48) -> DataFrame:
+                chunk_windows: int = 48, tasks: int | None = None) -> DataFrame:
     """The windows that hold the panes, as ``sliding_aggregate`` returns them."""
     panes_per_window = size_ms // slide_ms
     groups = ["window_start", *keys]
@@ -135,6 +137,8 @@ def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str],
         offsets = F.sequence(F.col("_skip"), F.lit(panes_per_window - 1))
         windows = panes.withColumn("_j", F.explode(offsets)).withColumn(
             "window_start", F.col("_pane") - (panes_per_window - 1 - F.col("_j")) * slide_ms)
+        if tasks:
+            windows = windows.repartition(tasks, *groups)
     return (windows.groupBy(*groups).agg(*[a.merge() for a in aggs])
             .withColumn("window_end", F.col("window_start") + size_ms)
             .select("window_start", "window_end", *keys, *[a.name for a in aggs]))
@@ -142,15 +146,16 @@ def merge_panes(panes: DataFrame, size_ms: int, slide_ms: int, keys: list[str],
 
 def sliding_aggregate(df: DataFrame, time_col: str, size_ms: int, slide_ms: int,
                       keys: list[str], aggs: list[Agg], cutoff_col: str | None = None,
-                      chunk_windows: int = 48) -> DataFrame:
+                      chunk_windows: int = 48, tasks: int | None = None) -> DataFrame:
     """Aggregate per (window, keys) for epoch-aligned, half-open sliding windows.
 
     Output: ``window_start``, ``window_end``, the keys and one column per ``Agg``.
     Tumbling windows are the case ``size_ms == slide_ms``.  With keys, a key's windows
     are built in time chunks of ``chunk_windows`` window lengths, one task per chunk.
+    ``tasks`` fixes the number of tasks for tables whose windows would be merged in too few.
     """
-    panes = partial_panes(df, time_col, size_ms, slide_ms, keys, aggs, cutoff_col)
-    return merge_panes(panes, size_ms, slide_ms, keys, aggs, chunk_windows)
+    panes = partial_panes(df, time_col, size_ms, slide_ms, keys, aggs, cutoff_col, tasks)
+    return merge_panes(panes, size_ms, slide_ms, keys, aggs, chunk_windows, tasks)
 
 
 def half_up_mean_2dp(micro_sum: str, n: str) -> Column:

@@ -7,9 +7,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from kestrel.operators.joins import join_hot_keys, join_salted, salted_count
-from kestrel.operators.ordering import global_row_number, with_prefix_max
+from kestrel.operators.ordering import global_row_number, task_count, with_prefix_max
 from kestrel.plans import traffic
 from kestrel.plans.events import failure_runs, payment_outcomes
+from kestrel.sources import tables
 
 PASS_SCHEMA = "seq bigint, action_time bigint, monitor_id string, car string, speed double"
 
@@ -212,3 +213,14 @@ def test_second_runs_respect_earlier_tables(spark, data_root, tmp_path):
     kept.write.parquet(str(tmp_path / "daily"))
     again = traffic.first_violation_per_day(spark, data_dir, str(tmp_path / "daily")).collect()
     assert len(again) == daily.count() and [r.seq for r in again].count(-1) == 1
+
+
+def test_counted_passes_are_dealt_by_their_number(spark, tmp_path, monkeypatch):
+    rows = [(i, i, "0001", "c", "AA-00001", 50.0, "1", "01") for i in range(40)]  # made-up passes
+    raw = spark.createDataFrame(rows + rows[:5], tables.ROAD_PASSES)
+    raw.coalesce(1).write.parquet(str(tmp_path / "road_passes.parquet"))
+    monkeypatch.setattr(traffic, "task_count", lambda spark, rows: task_count(spark, rows, 5))
+    counts = traffic.sliding_pass_count(spark, str(tmp_path))
+    assert counts.rdd.getNumPartitions() == 9  # 45 rows, 5 per task
+    assert {r.window_start: r.pass_count for r in counts.collect()} == {-2000: 40, 0: 40}
+    assert task_count(spark, 220_000_000) == 220
