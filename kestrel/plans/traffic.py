@@ -785,12 +785,12 @@ FROM c WHERE cutoff IS NULL OR window_start + 10000 - 1 > cutoff GROUP BY 1, 3
 def marker_closed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s counts where only marker-monitor reads move the watermark, to the largest
     event time of all rows so far minus 3 s."""
-    passes = load_valid_passes(spark, data_dir).select("seq", "action_time", "monitor_id")
+    passes, tasks = load_pass_times(spark, data_dir)
     seen = with_prefix_max(passes, "seq", "action_time", "_max_all", inclusive=True)
     marks = F.when(F.col("monitor_id") == MARKER_MONITOR, F.col("_max_all") - 3_000)
     staged = with_prefix_max(seen, "seq", marks, "cutoff")
     return sliding_aggregate(staged, "action_time", 10_000, 10_000, ["monitor_id"],
-                             [Agg("pass_count", "count")], cutoff_col="cutoff")
+                             [Agg("pass_count", "count")], cutoff_col="cutoff", tasks=tasks)
 
 
 MARKER_CLOSED_COUNT_SQL = f"""
