@@ -806,13 +806,13 @@ FROM c WHERE cutoff IS NULL OR window_start + 10000 - 1 > cutoff GROUP BY 1, 3
 
 def marker_closed_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """5 s reduce per monitor where the watermark follows marker-monitor rows only."""
-    passes = load_valid_passes(spark, data_dir).select("seq", "action_time", "monitor_id")
+    passes, tasks = load_pass_times(spark, data_dir)
     marks = F.when(F.col("monitor_id") == MARKER_MONITOR, F.col("action_time"))
     staged = with_prefix_max(passes, "seq", marks, "_marker_max").withColumn(
         "cutoff", F.col("_marker_max") - 3_000)
     windows = sliding_aggregate(staged, "action_time", 5_000, 5_000, ["monitor_id"],
                                 [Agg("_n", "count"), Agg("time_sum", "sum", F.col("action_time"))],
-                                cutoff_col="cutoff")
+                                cutoff_col="cutoff", tasks=tasks)
     # every counted row of the group carries the group's monitor id
     return windows.select("window_start", "window_end", "monitor_id",
                           F.array_join(F.array_repeat("monitor_id", F.col("_n").cast("int")), ",")
