@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import with_prefix_max
+from kestrel.operators.ordering import task_count, with_prefix_max
 from kestrel.streaming.windows import Agg, merge_panes, partial_panes
 
 
@@ -40,9 +40,10 @@ class ArrivalClock:
         return row["last_offset"], row["largest_time"]
 
     def fresh(self, batch: DataFrame, last_offset: int | None) -> DataFrame:
-        """The rows of a batch that no earlier one has seen, each once."""
+        """The rows of a batch that no earlier one has seen, each once.  A batch can be a whole
+        backlog; its rows are dealt out first, so that no task looks for copies among too many."""
         rows = batch if last_offset is None else batch.where(F.col(self.order) > last_offset)
-        return rows.distinct()
+        return rows.repartition(task_count(rows.sparkSession, rows.count()), self.order).distinct()
 
     def cutoffs(self, rows: DataFrame, largest: int | None, delay_ms: int) -> DataFrame:
         """``cutoff`` = the largest event time of all earlier arrivals minus ``delay_ms``."""
