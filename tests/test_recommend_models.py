@@ -19,6 +19,14 @@ def test_tokens_latin_runs_and_han_bigrams(spark):
     assert got == {1: ["ab1", "天地", "地人", "x", "t"], 2: ["水"], 3: []}
 
 
+def test_texts_of_a_small_catalogue_file_are_dealt_out(spark):
+    # made-up catalogue text
+    items = spark.range(100).selectExpr("id", "'a b' desc", "'c' title", "'d' name").coalesce(1)
+    tokens = recommend.item_tokens(items)
+    assert tokens.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+    assert tokens.select("item_id").distinct().count() == 100
+
+
 def _brute_textrank(words, window=5):
     nbrs = defaultdict(set)
     for p, w in enumerate(words):
