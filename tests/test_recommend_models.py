@@ -62,6 +62,16 @@ def test_textrank_matches_brute_force(spark, data_root):
     assert checked > 0
 
 
+def test_item_vectors_are_dealt_out_and_filled(spark):
+    keywords = spark.createDataFrame([(i, ["a", "b", "c"]) for i in range(200)], "item_id bigint, keywords array<string>")
+    tfidf = spark.createDataFrame([(i, "a", float(i)) for i in range(200)], "item_id bigint, word string, tfidf double")
+    means = spark.createDataFrame([("a", [1.0, 3.0]), ("b", [0.5, 0.0])], "word string, vector array<float>")
+    vocab = spark.createDataFrame([(0, "x"), (1, "b"), (2, "a"), (3, "y"), (4, "c")], "idx int, word string")
+    rows = recommend.keyword_item_vectors(keywords, tfidf, means, vocab).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.item_id: r.vector for r in rows} == {i: [0.0, 0.25, 2.0 * i, 0.0, 1.0] for i in range(200)}
+    assert len({r.task for r in rows}) == spark.sparkContext.defaultParallelism
+
+
 def test_similar_pairs_are_true_pairs(spark, data_root):
     cat = recommend.Catalogue(spark, os.path.join(data_root, "sf0.001"))
     vecs = recommend.keyword_item_vectors(
